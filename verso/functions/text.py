@@ -103,21 +103,23 @@ def word_tokens(tokens: Column | str) -> Column:
 def ngram_array(tokens: Column | str, n: int, is_gram_token=_is_word) -> Column:
     """Runs of ``n`` consecutive tokens that all pass ``is_gram_token``, joined by ``_``.
 
-    Grams are built by index over the whole token array and filtered afterwards, so a
-    punctuation token between two words breaks the run instead of being bridged.
+    Windows are built by zipping the array with copies of itself shifted by 1..n-1, so
+    each token array is read a fixed number of times per row (never per element). Grams
+    are filtered after they are formed, so a punctuation token between two words breaks
+    the run instead of being bridged.
     """
     tk = _col(tokens)
-    size = F.size(tk)
-
-    def gram_at(i: Column) -> Column:
-        parts = [F.get(tk, i + k) for k in range(n)]
-        ok = is_gram_token(parts[0])
-        for p in parts[1:]:
-            ok = ok & is_gram_token(p)
-        return F.when(ok, F.concat_ws("_", *parts))
-
-    grams = F.filter(F.transform(F.sequence(F.lit(0), size - n), gram_at), lambda g: g.isNotNull())
-    return F.when(tk.isNull(), F.lit(None)).when(size >= n, grams).otherwise(F.array().cast("array<string>"))
+    if n == 1:
+        return F.filter(tk, is_gram_token)
+    windows = F.transform(tk, lambda x: F.array(x))
+    for k in range(1, n):
+        shifted = F.slice(tk, k + 1, F.greatest(F.size(tk), F.lit(1)))
+        windows = F.zip_with(windows, shifted, lambda w, x: F.concat(w, F.array(x)))
+    grams = F.transform(
+        windows,
+        lambda w: F.when(F.forall(w, is_gram_token), F.array_join(w, "_")),
+    )
+    return F.filter(grams, lambda g: g.isNotNull())
 
 
 def join_tokens(tokens: Column | str) -> Column:

@@ -133,3 +133,34 @@ def drop_report(song_token: DataFrame, song: DataFrame, artist: DataFrame) -> Da
 def score_table(index: DataFrame) -> DataFrame:
     """The narrow score table ``(song_id, token, score)`` of an index."""
     return index.select("song_id", "token", F.col("tfidf").alias("score"))
+
+
+def count_postings(docs: DataFrame, doc: str, text: str) -> DataFrame:
+    """Counted postings ``(doc, token, count)`` from raw text.
+
+    The search-side tokenizer: lowercase, split on whitespace, trim ASCII punctuation at
+    both ends, drop empty pieces. Null and empty texts give no rows.
+    """
+    from verso.functions.text import trimmed_pieces
+
+    pieces = docs.select(doc, F.explode(trimmed_pieces(F.lower(F.col(text)))).alias("token"))
+    return pieces.groupBy(doc, "token").agg(F.count(F.lit(1)).cast("int").alias("count"))
+
+
+def build_doc_index(postings: DataFrame, docs: DataFrame, doc: str, attrs: list[str]) -> DataFrame:
+    """An index over any corpus: ``token, doc, tf, doc_freq, *attrs, tfidf``.
+
+    ``postings`` is ``(doc, token, count)`` with one row per key; ``docs`` has one row per
+    document (its ``attrs`` are copied to every posting) and defines ``N``.
+    """
+    freq = postings.groupBy("token").agg(F.count(F.lit(1)).cast("bigint").alias("doc_freq"))
+    n_docs = docs.agg(F.count_distinct(doc).cast("bigint").alias("_n_docs"))
+    return (
+        postings.join(docs.select(doc, *attrs), doc)
+        .join(freq, "token")
+        .crossJoin(F.broadcast(n_docs))
+        .select(
+            "token", doc, F.col("count").alias("tf"), "doc_freq", *attrs,
+            tfidf(F.col("count"), F.col("_n_docs"), F.col("doc_freq")).alias("tfidf"),
+        )
+    )

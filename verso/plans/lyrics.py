@@ -85,6 +85,17 @@ def build_and_store_index(spark: SparkSession, artist: DataFrame, song: DataFram
     return store.write_version(spark, base, tables)
 
 
+def refresh_index(spark: SparkSession, artist: DataFrame, song: DataFrame, song_token: DataFrame,
+                  base: str) -> str:
+    """Rebuild the index from the current tables as a new version of the store at ``base``.
+
+    Every row is recomputed with the new N and doc_freq; readers switch from the old
+    version to the new one only when it is committed, and a stopped refresh leaves the
+    old version current.
+    """
+    return build_and_store_index(spark, artist, song, song_token, base)
+
+
 def stored_index(spark: SparkSession, data_dir: str, rebuild: bool = False) -> str:
     """The committed index version for ``data_dir``, building one if none exists."""
     base = index_store(spark, data_dir)

@@ -214,3 +214,59 @@ def comment_search(spark: SparkSession, data_dir: str) -> DataFrame:
     page = sr.search(idx, read_table(spark, data_dir, "search_requests"), doc="id")
     subs = corpus(spark, data_dir).select("id", "subreddit")
     return page.join(subs, "id", "left").select("query_id", "rank", "id", "subreddit", "score", "total")
+
+
+# --- approximate counts -------------------------------------------------------------
+
+
+def approx_subreddit_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct commenters per subreddit (null and '[deleted]' authors left out)."""
+    from verso.operators import sketches as sk
+
+    c = comments(spark, data_dir)
+    a = F.when(F.col("author").isNotNull() & (F.col("author") != "[deleted]"), F.col("author"))
+    return sk.approx_distinct(c.select("subreddit", a.alias("_author")), "subreddit", "_author", "est_authors")
+
+
+# Share of all bigram uses that makes a bigram heavy.
+HEAVY_SHARE = 0.001
+
+
+def approx_bigram_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bigrams making up at least 0.1% of all bigram uses in the cleaned corpus."""
+    from verso.operators import sketches as sk
+
+    t = gr.with_tokens(corpus(spark, data_dir).select("body"), "body")
+    uses = t.select(F.explode(X.ngram_array("_tokens", 2)).alias("gram"))
+    hh = sk.heavy_hitters(uses, "gram", HEAVY_SHARE)
+    return hh.select(F.col("item").alias("gram"), F.col("count").cast("double").alias("est_count"))
+
+
+# --- stance classifier --------------------------------------------------------------
+
+
+def comment_stance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train one stance model per label on the labelled comments and score every comment.
+
+    Returns ``id, label_name, stance, p_against, p_neutral, p_for`` for every current
+    comment and each label that has labelled examples.
+    """
+    from verso.operators import classify as cl
+    from verso.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    docs = gr.ngram_arrays(corpus(spark, data_dir), "body", ["id"]).select(
+        "id", F.coalesce(F.flatten("grams"), F.array().cast("array<string>")).alias("grams")
+    ).checkpoint(eager=True)
+    lab = lb.consistent_labels(labels(spark, data_dir))
+    labelled = lab.join(docs.withColumnRenamed("id", "Input_id"), "Input_id").checkpoint(eager=True)
+    parts = []
+    for label in lb.LABEL_COLUMNS:
+        if labelled.where(F.col(label).isNotNull()).isEmpty():
+            continue
+        model = cl.train(labelled, label)
+        parts.append(cl.score(model, docs, ["id"], label))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -283,3 +283,10 @@ def song_artist_fk_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_tables_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_violations(*search_tables(spark, data_dir))
+
+
+def approx_token_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of songs per stored token, from mergeable distinct-count sketches."""
+    from verso.operators import sketches as sk
+
+    return sk.approx_distinct(read_table(spark, data_dir, "song_token"), "token", "song_id", "est_doc_freq")

@@ -18,11 +18,11 @@ from verso.operators import labels as lb
 from verso.operators import search as sr
 from verso.operators import validate as va
 from verso.schemas import COMMENT_FIELDS
-from verso.session import work_path
+from verso.session import ensure_parallelism, work_path
 from verso.sources import store
 from verso.sources.tables import read_table
 
-COMMENT_INDEX_LAYOUT = "comment-index-v1"
+COMMENT_INDEX_LAYOUT = "comment-index-v2"
 
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,13 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.latest_versions(comments(spark, data_dir))
 
 
+def comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comment row, spread over all cores for per-row text work."""
+    return ensure_parallelism(comments(spark, data_dir))
+
+
 def _per_row(spark: SparkSession, data_dir: str, name: str, expr) -> DataFrame:
-    c = comments(spark, data_dir)
+    c = comment_rows(spark, data_dir)
     return c.select("id", "retrieved_on", expr(F.col("body")).alias(name))
 
 
@@ -49,17 +54,17 @@ def _one_cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def comments_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment row cleaned into parsed text, unigrams, bigrams and trigrams."""
-    return gr.sanitize(comments(spark, data_dir), "body", ["id", "retrieved_on"])
+    return gr.sanitize(comment_rows(spark, data_dir), "body", ["id", "retrieved_on"])
 
 
 def comments_sanitize_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment row cleaned by the original cleaner's rules, quirks included."""
-    return gr.sanitize_compat(comments(spark, data_dir), "body", ["id", "retrieved_on"])
+    return gr.sanitize_compat(comment_rows(spark, data_dir), "body", ["id", "retrieved_on"])
 
 
 def comments_ngram_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment row with ``[unigrams, bigrams, trigrams]`` as one nested array."""
-    return gr.ngram_arrays(comments(spark, data_dir), "body", ["id", "retrieved_on"])
+    return gr.ngram_arrays(comment_rows(spark, data_dir), "body", ["id", "retrieved_on"])
 
 
 def body_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,10 +185,11 @@ def comment_postings_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.count_postings(corpus(spark, data_dir), "id", "body")
 
 
-def build_comment_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = corpus(spark, data_dir)
+def build_comment_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(index postings, per-comment docs ``id, subreddit, link_id``) of the current corpus."""
+    c = corpus(spark, data_dir).select("id", "body", "subreddit", "link_id")
     postings = ix.count_postings(c, "id", "body")
-    return ix.build_doc_index(postings, c, "id", ["subreddit", "link_id"])
+    return ix.build_doc_index(postings, c, "id", ["subreddit", "link_id"]), c.select("id", "subreddit", "link_id")
 
 
 def comment_index_store(spark: SparkSession, data_dir: str) -> str:
@@ -191,12 +197,16 @@ def comment_index_store(spark: SparkSession, data_dir: str) -> str:
 
 
 def stored_comment_index(spark: SparkSession, data_dir: str, rebuild: bool = False) -> str:
+    """The committed comment index version for ``data_dir``, building one if none exists.
+
+    The version holds ``postings`` (range-partitioned and sorted by token) and ``docs``.
+    """
     base = comment_index_store(spark, data_dir)
     version = None if rebuild else store.current_version(spark, base)
     if version is None:
-        idx = build_comment_index(spark, data_dir)
+        idx, docs = build_comment_index(spark, data_dir)
         idx = idx.repartitionByRange("token", "id").sortWithinPartitions("token", "id")
-        version = store.write_version(spark, base, {"postings": idx})
+        version = store.write_version(spark, base, {"postings": idx, "docs": docs})
     return version
 
 
@@ -210,9 +220,10 @@ def comment_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request answered against the comment index."""
-    idx = spark.read.parquet(stored_comment_index(spark, data_dir) + "/postings")
+    version = stored_comment_index(spark, data_dir)
+    idx = spark.read.parquet(version + "/postings")
     page = sr.search(idx, read_table(spark, data_dir, "search_requests"), doc="id")
-    subs = corpus(spark, data_dir).select("id", "subreddit")
+    subs = spark.read.parquet(version + "/docs").select("id", "subreddit")
     return page.join(subs, "id", "left").select("query_id", "rank", "id", "subreddit", "score", "total")
 
 

@@ -71,3 +71,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
             p = f"{slug}-{hashlib.sha1(p.encode()).hexdigest()[:10]}"
         clean.append(p)
     return "/".join([shared_dir(spark), "verso", *clean])
+
+
+def ensure_parallelism(df):
+    """Spread rows over the cluster when a scan yields fewer partitions than cores.
+
+    A small or single-row-group file is read by one task; CPU-heavy per-row work (regex
+    tokenizing) would then run on one core. Large inputs already have many splits and are
+    returned unchanged, so no shuffle is added where it is not needed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -1,7 +1,8 @@
 """Bulk-load files: comma-separated, double-quoted CSV with doubled embedded quotes.
 
-Conventions (shared by writer and reader): a null is an unquoted empty field and an
-empty string is ``""``. Reading uses an explicit schema and fails the load on a row that
+Conventions (shared by writer and reader): a null is an unquoted empty field, an empty
+string is ``""``, and leading or trailing spaces are kept (Spark's writer trims them by
+default). Reading uses an explicit schema and fails the load on a row that
 does not parse (wrong field count, non-integer id). Quoted fields may hold newlines, so
 files are parsed whole (``multiLine``); a load spreads over many files for parallelism.
 """
@@ -21,6 +22,7 @@ def write_csv(df: DataFrame, path: str, header: bool = False, quote_all: bool =
         df.write.mode("errorifexists")
         .option("sep", ",").option("quote", '"').option("escape", '"')
         .option("header", header).option("quoteAll", quote_all)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -33,6 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
         .option("sep", ",").option("quote", '"').option("escape", '"')
         .option("header", header).option("multiLine", True)
         .option("nullValue", _NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST" if strict else "DROPMALFORMED")
         .option("enforceSchema", True)
         .csv(path)

@@ -26,22 +26,33 @@ DEFAULT_BUCKETS = 16
 
 def page_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                        lo: Column, hi: Column, tie_free: str,
-                       rank_col: str = "rank", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       rank_col: str = "rank", buckets: int = DEFAULT_BUCKETS,
+                       size_col: str | None = None) -> DataFrame:
     """Rows whose 1-based rank within their group lies in ``[lo, hi]``.
 
     ``order`` must be a total order within a group (end it with a unique column);
     ``tie_free`` names a column that is unique within a group and spreads its rows
-    over the buckets.
+    over the buckets. With ``size_col`` every returned row also carries its group's row
+    count: each bucket counts its own rows, and every non-empty bucket keeps its rank-1
+    row, so the group size is the sum of those rows' bucket counts. No second pass over
+    the input is needed.
     """
     group = list(group)
     b = F.pmod(F.xxhash64(F.col(tie_free)), F.lit(buckets))
+    in_bucket = Window.partitionBy(*group, "_bucket")
     local = (
         df.withColumn("_bucket", b)
-        .withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
+        .withColumn("_local", F.row_number().over(in_bucket.orderBy(*order)))
+        .withColumn("_bucket_rows", F.count(F.lit(1)).over(in_bucket))
         .where(F.col("_local") <= hi)
     )
-    ranked = local.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where((F.col(rank_col) >= lo) & (F.col(rank_col) <= hi)).drop("_bucket", "_local")
+    in_group = Window.partitionBy(*group)
+    ranked = local.withColumn(rank_col, F.row_number().over(in_group.orderBy(*order)))
+    if size_col:
+        ranked = ranked.withColumn(
+            size_col, F.sum(F.when(F.col("_local") == 1, F.col("_bucket_rows"))).over(in_group)
+        )
+    return ranked.where((F.col(rank_col) >= lo) & (F.col(rank_col) <= hi)).drop("_bucket", "_local", "_bucket_rows")
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") -> DataFrame:

@@ -111,11 +111,8 @@ def result_pages(found: DataFrame, doc: str = "song_id", size: int = PAGE_SIZE)
     """The requested page of every request: ``query_id, rank, doc, score, total``."""
     lo = F.col("page_offset")
     hi = F.col("page_offset") + (size - 1)
-    page = page_within_groups(found, ["query_id"], rank_order(doc), lo, hi, tie_free=doc)
-    totals = hit_totals(found)
-    return page.join(totals, "query_id").select(
-        "query_id", F.col("rank").cast("int"), doc, "score", F.col("total").cast("bigint")
-    )
+    page = page_within_groups(found, ["query_id"], rank_order(doc), lo, hi, tie_free=doc, size_col="total")
+    return page.select("query_id", F.col("rank").cast("int"), doc, "score", F.col("total").cast("bigint"))
 
 
 def full_ranking(found: DataFrame, doc: str = "song_id") -> DataFrame:

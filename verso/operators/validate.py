@@ -81,6 +81,24 @@ def length_report(df: DataFrame, table_name: str, row_key: "F.Column", limits: d
     return out.distinct()
 
 
+def type_report(df: DataFrame, keys: Sequence[str], spec: dict[str, str]) -> DataFrame:
+    """Raw (string) values that do not parse as their declared type.
+
+    ``spec`` maps a column to a Spark type name (``bigint``, ``int`` ...). One row per
+    offending value: ``keys`` columns, ``column_name`` and the raw ``value``. Nulls and
+    empty fields are not violations; a load reads them as null.
+    """
+    parts = []
+    for col_name, type_name in spec.items():
+        raw = F.col(col_name)
+        bad = raw.isNotNull() & (F.trim(raw) != "") & raw.try_cast(type_name).isNull()
+        parts.append(df.where(bad).select(*keys, F.lit(col_name).alias("column_name"), raw.cast("string").alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def null_fields_report(df: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Rows with at least one null among ``fields``: ``keep`` columns plus ``missing_fields``,
     the null field names in the given order joined by ','. Empty strings are not null."""

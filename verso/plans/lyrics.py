@@ -137,6 +137,27 @@ def lyrics_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_query(spark: SparkSession, data_dir: str, query: str, mode: str = "and",
+                 offset: int = 1, size: int = sr.PAGE_SIZE) -> DataFrame:
+    """Answer one query string: its page of ``rank, song_id, song_name, artist_name,
+    page_link, score, total``, the interactive form of ``lyrics_search_requests``.
+
+    The query's terms (a handful of strings) are computed by Spark and brought to the
+    driver, so the index scan gets a literal ``token IN (...)`` filter; the stored index
+    is sorted by token, so Parquet skips every row group that cannot hold a term.
+    """
+    if offset < 1:
+        raise ValueError("offset must be at least 1")
+    req = spark.createDataFrame([(0, query, mode, offset)], "query_id bigint, query string, mode string, offset int")
+    norm = sr.normalize_requests(req)
+    terms = [t for row in norm.select(F.explode("terms").alias("t")).collect() for t in [row.t]]
+    index = index_postings(spark, data_dir).where(F.col("token").isin(terms))
+    page = sr.search(index, req, size=size)
+    return page.join(index_songs(spark, data_dir), "song_id", "left").select(
+        "rank", "song_id", "song_name", "artist_name", "page_link", "score", "total"
+    )
+
+
 def _scores(spark: SparkSession, data_dir: str):
     reqs = sr.normalize_requests(requests(spark, data_dir))
     terms = sr.request_terms(sr.answerable(reqs))

@@ -40,3 +40,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
         .option("enforceSchema", True)
         .csv(path)
     )
+
+
+def read_csv_strings(spark: SparkSession, path: str, names: list[str], header: bool = False) -> DataFrame:
+    """Read CSV with every field as a string (for type checks before a typed load)."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return read_csv(spark, path, schema, header=header, strict=True)

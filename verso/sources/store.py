@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,11 +62,26 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def write_version(spark: SparkSession, base: str, tables: dict[str, DataFrame]) -> str:
-    """Write every table of ``tables`` into a new version, then commit it; return it."""
+def write_version(spark: SparkSession, base: str, tables: dict[str, DataFrame], parallel: int = 4) -> str:
+    """Write every table of ``tables`` into a new version, then commit it; return it.
+
+    Tables are written by up to ``parallel`` concurrent Spark jobs (the scheduler runs
+    jobs from several driver threads side by side); the version is committed only after
+    all of them have succeeded.
+    """
     version = new_version(base)
-    for name, df in tables.items():
+
+    def write(item):
+        name, df = item
         df.write.mode("errorifexists").parquet(f"{version}/{name}")
+
+    if parallel > 1 and len(tables) > 1:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            for f in [pool.submit(write, item) for item in tables.items()]:
+                f.result()
+    else:
+        for item in tables.items():
+            write(item)
     commit(spark, version)
     return version
 

@@ -76,9 +76,18 @@ def score_sums(matches: DataFrame, doc: str = "song_id") -> DataFrame:
     The index holds one row per ``(doc, token)``, so the row count is the number of
     distinct terms matched.
     """
-    return matches.groupBy("query_id", "n_terms", "mode", "page_offset", doc).agg(
+    # Grouping only by (query_id, doc) and carrying the request's facts as fixed-width
+    # maxima keeps the aggregation a hash aggregate over two keys.
+    agg = matches.groupBy("query_id", doc).agg(
         F.sum(F.coalesce(F.col("tfidf"), F.lit(0.0))).alias("score"),
         F.count(F.lit(1)).cast("int").alias("n_matched"),
+        F.max("n_terms").alias("n_terms"),
+        F.max("page_offset").alias("page_offset"),
+        F.max((F.col("mode") == "or").cast("int")).alias("_or"),
+    )
+    return agg.select(
+        "query_id", "n_terms", F.when(F.col("_or") == 1, "or").otherwise("and").alias("mode"),
+        "page_offset", doc, "score", "n_matched",
     )
 
 

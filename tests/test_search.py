@@ -157,3 +157,14 @@ def test_and_hits_are_or_hits_and_order_free(spark, sf001):
     and_hits = {(r.song_id, round(r.score, 6)) for r in sr.hits(scores, "and").where("query_id = 1").collect()}
     or_hits = {(r.song_id, round(r.score, 6)) for r in sr.hits(scores, "or").where("query_id = 2").collect()}
     assert and_hits and and_hits <= or_hits
+
+
+def test_strict_load_fails_on_key_violations(spark, catalogue, tmp_path):
+    from verso.operators.validate import ConstraintViolation
+    from verso.plans import lyrics
+
+    a, s, t, _ = catalogue
+    lyrics.build_and_store_index(spark, a, s, t, str(tmp_path / "ok"), strict=True)
+    dup = s.unionByName(s.where("song_id = 1").withColumn("song_name", F.lit("Other")))
+    with pytest.raises(ConstraintViolation):
+        lyrics.build_and_store_index(spark, a, dup, t, str(tmp_path / "bad"), strict=True)

@@ -20,6 +20,7 @@ from verso.operators import validate as va
 from verso.schemas import COMMENT_FIELDS
 from verso.session import ensure_parallelism, work_path
 from verso.sources import store
+from verso.sources.convert import convert_once
 from verso.sources.tables import read_table
 
 COMMENT_INDEX_LAYOUT = "comment-index-v2"
@@ -118,6 +119,26 @@ def comments_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_batches(spark: SparkSession, batches: list[tuple[str, DataFrame]], target: str) -> DataFrame:
+    """Merge comment batches, in order, into the current-comments table at ``target``.
+
+    Each batch is reduced to its latest version per id and written once under its own
+    name (``convert_once``), so a batch already merged is skipped and a restart after a
+    stop resumes with the first unmerged batch; merging a batch twice changes nothing.
+    The table is read as the latest version per id over all merged batches.
+    """
+    for name, batch in batches:
+        convert_once(spark, lambda b=batch: cm.latest_versions(b), f"{target.rstrip('/')}/batch={name}")
+    return current_table(spark, target)
+
+
+def current_table(spark: SparkSession, target: str) -> DataFrame:
+    """The merged current-comments table at ``target``: latest crawl per id."""
+    from verso.schemas import COMMENTS
+
+    return cm.latest_versions(spark.read.schema(COMMENTS).parquet(target))
+
+
 def comments_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.duplicate_id_profile(comments(spark, data_dir))
 

@@ -66,13 +66,18 @@ def index_store(spark: SparkSession, data_dir: str) -> str:
 
 
 def build_and_store_index(spark: SparkSession, artist: DataFrame, song: DataFrame,
-                          song_token: DataFrame, base: str) -> str:
+                          song_token: DataFrame, base: str, strict: bool = False) -> str:
     """Validate, build and store the index as a new committed version; return it.
 
     The version holds ``postings`` (the index, range-partitioned and sorted by token so
     a term lookup skips row groups), ``songs`` (title, artist and link of every indexed
     song), ``quarantine`` (song ids whose rows conflict) and the constraint reports.
+    ``strict`` fails the load instead when any key or foreign-key report has a row.
     """
+    if strict:
+        for name, report in constraint_reports(artist, song, song_token).items():
+            if name != "length":
+                va.require_empty(report, name)
     status = ix.song_status(song, artist)
     postings = ix.build_index(song_token, song, artist)
     postings = postings.repartitionByRange("token", "song_id").sortWithinPartitions("token", "song_id")
@@ -195,9 +200,20 @@ def search_result_links(spark: SparkSession, data_dir: str, base_url: str = DEFA
 
 
 def search_requests_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct request normalised and flagged valid or not (with the reason)."""
-    reqs = sr.normalize_requests(requests(spark, data_dir))
-    return reqs.select("query_id", "mode", "page_offset", "n_terms", "valid", "reason")
+    """Every distinct request normalised and flagged valid or not (with the reason).
+
+    Valid and invalid requests are stored apart (``valid`` and ``quarantine`` tables of
+    one committed version); the flagged list is returned.
+    """
+    reqs = sr.normalize_requests(requests(spark, data_dir)).select(
+        "query_id", "mode", "page_offset", "terms", "n_terms", "valid", "reason"
+    )
+    version = store.write_version(
+        spark, work_path(spark, "lyrics", data_dir, "requests"),
+        {"valid": reqs.where(F.col("valid")), "quarantine": reqs.where(~F.col("valid"))},
+    )
+    stored = spark.read.parquet(version + "/valid").unionByName(spark.read.parquet(version + "/quarantine"))
+    return stored.select("query_id", "mode", "page_offset", "n_terms", "valid", "reason")
 
 
 def request_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:

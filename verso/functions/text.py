@@ -11,7 +11,7 @@ array functions), never in Python. Java regular expressions are used throughout:
 Two cleaning modes exist. The default (``sanitize_columns``) is the intended cleaning:
 links keep their text once, URLs go before symbols are deleted, inner punctuation stays
 inside words, sentence punctuation becomes its own token and n-grams never cross it.
-``compat_sanitize_columns`` reproduces the original cleaner as it was coded, quirks
+``compat_sanitize_columns`` reproduces the legacy cleaner as it was coded, quirks
 included, for side-by-side comparison.
 """
 
@@ -168,10 +168,10 @@ def gram_lists(tokens: Column | str) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# The original cleaner as coded (compat mode)
+# The legacy cleaner as coded (compat mode)
 # ---------------------------------------------------------------------------
 
-# Characters the original first step deletes: tab, line feed and 19 ASCII marks.
+# Characters the legacy first step deletes: tab, line feed and 19 ASCII marks.
 COMPAT_DELETED = "\t\n#$%&*+/<=>@\\^_`{|}~"
 
 # Python's \w for str patterns: Unicode letters, digits and the underscore.
@@ -179,24 +179,24 @@ _PY_WORD = r"[\p{L}\p{N}_]"
 _PY_NONWORD = r"[^\p{L}\p{N}_]"
 _P = r"\p{Punct}"
 
-# The original token pattern: a mark with a non-word neighbour on at least one side and
+# The legacy token pattern: a mark with a non-word neighbour on at least one side and
 # characters on both sides, a word with at most one embedded mark, or a plain word.
 COMPAT_TOKEN = (
     f"(?<={_PY_WORD}){_P}(?={_PY_NONWORD})|(?<={_PY_NONWORD}){_P}(?={_PY_WORD})"
     f"|(?<={_PY_NONWORD}){_P}(?={_PY_NONWORD})|{_PY_WORD}+{_P}{_PY_WORD}+|{_PY_WORD}+"
 )
 
-# The original unigram rule: delete every mark lacking a word character on either side.
+# The legacy unigram rule: delete every mark lacking a word character on either side.
 COMPAT_LONE_MARK = f"(?<!{_PY_WORD}){_P}|{_P}(?!{_PY_WORD})"
 
-# The original link rewrite doubles the bracketed text; '.' must match CR as Python's does.
+# The legacy link rewrite doubles the bracketed text; '.' must match CR as Python's does.
 COMPAT_LINK = r"(?d)(\[.*?\])(\(.*?\))"
 
 
 def compat_prepared_text(text: Column | str) -> Column:
-    """Steps 1-4 of the original cleaner: delete, lowercase, double links, squeeze spaces.
+    """Steps 1-4 of the legacy cleaner: delete, lowercase, double links, squeeze spaces.
 
-    The original URL pattern needs ``//``, which step 1 has already deleted, so URL removal
+    The legacy URL pattern needs ``//``, which step 1 has already deleted, so URL removal
     is a no-op and is not applied.
     """
     t = F.lower(F.translate(_col(text), COMPAT_DELETED, ""))
@@ -209,7 +209,7 @@ def _compat_is_word(x: Column) -> Column:
 
 
 def compat_sanitize_columns(text: Column | str) -> dict[str, Column]:
-    """The four strings of the original cleaner, as coded, from ``compat_prepared_text``."""
+    """The four strings of the legacy cleaner, as coded, from ``compat_prepared_text``."""
     t = _col(text)
     tk = F.regexp_extract_all(t, F.lit(COMPAT_TOKEN), F.lit(0))
     return {
@@ -239,7 +239,7 @@ def query_terms(query: Column | str) -> Column:
 
 
 def compat_query_terms(query: Column | str) -> Column:
-    """Terms as the original search coded them: lowercase, split, deduplicate, no trim."""
+    """Terms as the legacy search coded them: lowercase, split, deduplicate, no trim."""
     pieces = F.filter(F.split(F.lower(_col(query)), WHITESPACE_RUN), lambda p: p != "")
     return F.coalesce(F.array_distinct(pieces), F.array().cast("array<string>"))
 

@@ -27,7 +27,7 @@ def sanitize(df: DataFrame, col: str = "body", keep: list[str] | None = None) ->
 
 
 def sanitize_compat(df: DataFrame, col: str = "body", keep: list[str] | None = None) -> DataFrame:
-    """As ``sanitize``, but with the original cleaner's rules, quirks included."""
+    """As ``sanitize``, but with the legacy cleaner's rules, quirks included."""
     keep = keep if keep is not None else df.columns
     t = df.select(*keep, X.compat_prepared_text(F.col(col)).alias("_text"))
     return t.select(*keep, *[v.alias(k) for k, v in X.compat_sanitize_columns("_text").items()])

@@ -179,17 +179,17 @@ def with_links(page: DataFrame, docs: DataFrame, base_url: str, doc: str = "song
 
 
 # ---------------------------------------------------------------------------
-# The original search as coded
+# The legacy search as coded
 # ---------------------------------------------------------------------------
 
 
 def compat_search(index: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """The original search, quirks included, for side-by-side comparison.
+    """The legacy search, quirks included, for side-by-side comparison.
 
     Terms are lowercased whitespace pieces without punctuation trimming. Hits are groups
     of equal ``(song_name, artist_name)``, so songs sharing both merge. AND keeps groups
     whose matched-row count equals the term count. Scores sort descending with nulls
-    first, as the original database did; ties are broken by title and artist only to
+    first, as the legacy database did; ties are broken by title and artist only to
     make pages repeatable. The OR total counts matched index rows, the AND total groups.
     """
     r = requests.select("query_id", "query", "mode", "offset").dropDuplicates(["query_id"])

@@ -59,7 +59,7 @@ def comments_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comments_sanitize_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every comment row cleaned by the original cleaner's rules, quirks included."""
+    """Every comment row cleaned by the legacy cleaner's rules, quirks included."""
     return gr.sanitize_compat(comment_rows(spark, data_dir), "body", ["id", "retrieved_on"])
 
 

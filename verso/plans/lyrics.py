@@ -187,7 +187,7 @@ def lyrics_search_and(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lyrics_search_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original search as coded, merged title-and-artist groups included."""
+    """The legacy search as coded, merged title-and-artist groups included."""
     return sr.compat_search(index_postings(spark, data_dir), requests(spark, data_dir))
 
 

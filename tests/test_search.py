@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from verso.operators import index as ix
 from verso.operators import search as sr
 
+# A made-up catalogue with traced scores: shared titles, a null artist, an orphan posting.
 ARTISTS = [(1, "Ash"), (2, "Birch"), (3, "Cedar")]
 SONGS = [
     (1, 1, "Rain", "/a/1"),

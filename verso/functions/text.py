@@ -45,8 +45,11 @@ BARE_URL = r"https?://[^" + WHITESPACE_CHARS + r",;!()]+"
 # possessive quantifier keeps the match linear on very long hyphenated runs.
 TOKEN = r"[\p{L}\p{N}]+(?:\p{Punct}[\p{L}\p{N}]+)*+|[.!?,;:]"
 
-# Leading or trailing ASCII punctuation of a whitespace-separated piece.
-OUTER_PUNCT = r"^\p{Punct}+|\p{Punct}+$"
+# A whitespace-separated piece, its core (group 1) stripped of outer ASCII punctuation.
+TRIMMED_PIECE = (
+    r"(?<![^" + WHITESPACE_CHARS + r"])\p{Punct}*+([^" + WHITESPACE_CHARS + r"]*[^"
+    + WHITESPACE_CHARS + r"\p{Punct}])\p{Punct}*+(?![^" + WHITESPACE_CHARS + r"])"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -226,10 +229,13 @@ def compat_sanitize_columns(text: Column | str) -> dict[str, Column]:
 
 
 def trimmed_pieces(text: Column | str) -> Column:
-    """Split on whitespace, trim ASCII punctuation from both ends, drop empty pieces."""
-    pieces = F.split(_col(text), WHITESPACE_RUN)
-    trimmed = F.transform(pieces, lambda p: F.regexp_replace(p, F.lit(OUTER_PUNCT), F.lit("")))
-    return F.filter(trimmed, lambda p: p != "")
+    """Split on whitespace, trim ASCII punctuation from both ends, drop empty pieces.
+
+    One regex pass per text: a match starts at a piece's first character, skips its
+    leading marks, captures up to its last non-mark character and must end where the
+    piece ends. Pieces made only of marks give no match.
+    """
+    return F.regexp_extract_all(_col(text), F.lit(TRIMMED_PIECE), F.lit(1))
 
 
 def query_terms(query: Column | str) -> Column:

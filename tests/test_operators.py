@@ -118,3 +118,25 @@ def test_heavy_hitters_exact_set(spark):
     for w in words:
         counts[w] = counts.get(w, 0) + 1
     assert got == {w: c for w, c in counts.items() if c >= 0.01 * len(words)}
+
+
+def test_gram_counts_match_brute_force(spark):
+    from verso.operators import grams as gr
+    from tests.test_text import brute_clean
+
+    # Made-up comments with repeated grams inside one comment and across comments.
+    bodies = ["a b a b a b.", "a b c, a b", "c a b", "", None, "x y z x y z"]
+    df = spark.createDataFrame([(f"c{i}", b) for i, b in enumerate(bodies)], "id string, body string")
+    got = {(r.n, r.gram): (r.occurrences, r.n_comments) for r in gr.gram_counts(df).collect()}
+    want = {}
+    for b in bodies:
+        _, uni, bi, tri = brute_clean(b)
+        for n, s in ((1, uni), (2, bi), (3, tri)):
+            items = s.split() if s else []
+            for item in items:
+                occ, docs = want.get((n, item), (0, 0))
+                want[(n, item)] = (occ + 1, docs)
+            for item in set(items):
+                occ, docs = want[(n, item)]
+                want[(n, item)] = (occ, docs + 1)
+    assert got == want

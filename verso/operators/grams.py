@@ -51,16 +51,29 @@ def exploded_grams(df: DataFrame, id_col: str = "id", col: str = "body", sizes=(
     )
 
 
-def gram_counts(df: DataFrame, id_col: str = "id", col: str = "body") -> DataFrame:
-    """``(n, gram, occurrences, n_comments)`` over all rows of ``df``.
+def _tagged(n: int, occ: int, doc: int):
+    return lambda g: F.struct(F.lit(n).alias("n"), g.alias("gram"), F.lit(occ).alias("occ"), F.lit(doc).alias("doc"))
 
-    Two aggregations, both combined map-side: per (gram, id), then per gram.
+
+def gram_counts(df: DataFrame, id_col: str = "id", col: str = "body", sizes=(1, 2, 3)) -> DataFrame:
+    """``(n, gram, occurrences, n_comments)`` over all rows of ``df`` (one row per id).
+
+    Every row emits each gram use tagged as an occurrence and each of its distinct grams
+    (``array_distinct``) tagged as a comment, so one aggregation per ``(n, gram)`` gives
+    both counts. It combines map-side: a shuffle carries one partial row per gram and
+    task, never one row per gram use.
     """
-    g = exploded_grams(df, id_col, col)
-    per_doc = g.groupBy("n", "gram", id_col).agg(F.count(F.lit(1)).alias("_c"))
-    return per_doc.groupBy("n", "gram").agg(
-        F.sum("_c").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).cast("bigint").alias("n_comments"),
+    t = with_tokens(df.select(F.col(col).alias("_text")), "_text")
+    arrays = {1: X.word_tokens("_tokens"), 2: X.ngram_array("_tokens", 2), 3: X.ngram_array("_tokens", 3)}
+    g = t.select(*[arrays[n].alias(f"_g{n}") for n in sizes])
+    parts = []
+    for n in sizes:
+        parts.append(F.transform(F.col(f"_g{n}"), _tagged(n, 1, 0)))
+        parts.append(F.transform(F.array_distinct(F.col(f"_g{n}")), _tagged(n, 0, 1)))
+    uses = g.select(F.explode(F.concat(*parts)).alias("_s")).select("_s.*")
+    return uses.groupBy("n", "gram").agg(
+        F.sum("occ").cast("bigint").alias("occurrences"),
+        F.sum("doc").cast("bigint").alias("n_comments"),
     ).select(F.col("n").cast("int"), "gram", "occurrences", "n_comments")
 
 

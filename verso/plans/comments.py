@@ -135,8 +135,17 @@ def merge_batches(spark: SparkSession, batches: list[tuple[str, DataFrame]], tar
 def current_table(spark: SparkSession, target: str) -> DataFrame:
     """The merged current-comments table at ``target``: latest crawl per id."""
     from verso.schemas import COMMENTS
+    from verso.sources import merged
 
-    return cm.latest_versions(spark.read.schema(COMMENTS).parquet(target))
+    return merged.read_merged(spark, target, COMMENTS, cm.latest_versions)
+
+
+def compact_table(spark: SparkSession, target: str) -> str | None:
+    """Fold the merged batches at ``target`` into a snapshot, so reads skip them."""
+    from verso.schemas import COMMENTS
+    from verso.sources import merged
+
+    return merged.compact(spark, target, COMMENTS, cm.latest_versions)
 
 
 def comments_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

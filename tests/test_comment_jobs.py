@@ -54,3 +54,24 @@ def test_approx_authors_zero_when_none(spark):
     a = F.when(F.col("author").isNotNull() & (F.col("author") != "[deleted]"), F.col("author"))
     got = {r.subreddit: r.e for r in sk.approx_distinct(df.select("subreddit", a.alias("x")), "subreddit", "x", "e").collect()}
     assert got == {"s1": 2.0, "s2": 0.0}
+
+
+def test_thread_depth_matches_walk_up(spark, sf001):
+    corpus = comments.corpus(spark, sf001).select("id", "parent_id").collect()
+    parent = {r.id: r.parent_id for r in corpus}
+
+    def walk(i):
+        seen, d = set(), 1
+        while True:
+            p = parent[i]
+            if p.startswith("t3_"):
+                return d, i
+            if not p.startswith("t1_") or p[3:] not in parent or i in seen:
+                return None, None
+            seen.add(i)
+            i, d = p[3:], d + 1
+
+    got = {r.id: (r.depth, r.root_id, r.complete) for r in comments.comment_thread_depth(spark, sf001).collect()}
+    for i in parent:
+        depth, root = walk(i)
+        assert got[i] == (depth, root, depth is not None), i

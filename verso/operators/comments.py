@@ -100,8 +100,9 @@ def thread_depth(corpus: DataFrame) -> DataFrame:
     distance to it; each round replaces the pointer by the ancestor's pointer and adds
     the distances, so a chain of length d resolves in about log2(d) rounds. A chain that
     reaches a missing comment is incomplete; a cycle is detected when a distance exceeds
-    the number of comments, which no real chain can. Each round's state is checkpointed
-    to the shared folder to keep the lineage short.
+    the number of comments, which no real chain can. Each round checkpoints only the
+    rows it stepped (to the shared folder); rows resolved in earlier rounds are kept as
+    they were written, so the total written is about the corpus plus the open rows.
 
     Returns ``id, link_id, depth, root_id, complete``.
     """
@@ -118,9 +119,13 @@ def thread_depth(corpus: DataFrame) -> DataFrame:
         F.when(top, F.col("id")).alias("root"),
     ).checkpoint(eager=True)
     n = state.count()
-    while not state.where(F.col("status") == "open").isEmpty():
-        opened = state.where(F.col("status") == "open")
-        target = state.select(
+    settled = [state.where(F.col("status") != "open")]
+    opened = state.where(F.col("status") == "open")
+    while not opened.isEmpty():
+        everything = opened
+        for part in settled:
+            everything = everything.unionByName(part)
+        target = everything.select(
             F.col("id").alias("t_id"), F.col("status").alias("t_status"), F.col("ptr").alias("t_ptr"),
             F.col("dist").alias("t_dist"), F.col("root").alias("t_root"),
         )
@@ -138,10 +143,14 @@ def thread_depth(corpus: DataFrame) -> DataFrame:
             F.when(status == "open", F.col("t_ptr")).alias("ptr"),
             F.when(status.isin("done", "open"), total).alias("dist"),
             F.when(status == "done", F.col("t_root")).alias("root"),
-        )
-        state = state.where(F.col("status") != "open").unionByName(stepped).checkpoint(eager=True)
+        ).checkpoint(eager=True)
+        settled.append(stepped.where(F.col("status") != "open"))
+        opened = stepped.where(F.col("status") == "open")
+    result = settled[0]
+    for part in settled[1:]:
+        result = result.unionByName(part)
     done = F.col("status") == "done"
-    return state.select(
+    return result.select(
         "id", "link_id",
         F.when(done, F.col("dist")).cast("int").alias("depth"),
         F.when(done, F.col("root")).alias("root_id"),

@@ -28,11 +28,6 @@ def features_pipeline(grams_col: str = "grams") -> list:
     ]
 
 
-def flat_grams(grams: F.Column) -> F.Column:
-    """All unigrams, bigrams and trigrams of a ``[uni, bi, tri]`` array as one list."""
-    return F.flatten(grams)
-
-
 def train(labelled: DataFrame, label: str, grams_col: str = "grams",
           reg: float = 0.01, max_iter: int = 25) -> PipelineModel:
     """Fit hashing, IDF and a logistic regression for one label column (-1, 0, 1)."""

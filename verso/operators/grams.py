@@ -40,17 +40,6 @@ def ngram_arrays(df: DataFrame, col: str = "body", keep: list[str] | None = None
     return t.select(*keep, X.gram_lists("_tokens").alias(out))
 
 
-def exploded_grams(df: DataFrame, id_col: str = "id", col: str = "body", sizes=(1, 2, 3)) -> DataFrame:
-    """``(id, n, gram)`` for every gram use (repeats kept) of every row."""
-    t = with_tokens(df.select(id_col, F.col(col).alias("_text")), "_text")
-    arrays = {1: X.word_tokens("_tokens"), 2: X.ngram_array("_tokens", 2), 3: X.ngram_array("_tokens", 3)}
-    per_n = F.array(*[F.struct(F.lit(n).alias("n"), arrays[n].alias("g")) for n in sizes])
-    return (
-        t.select(id_col, F.explode(per_n).alias("_s"))
-        .select(id_col, F.col("_s.n").alias("n"), F.explode("_s.g").alias("gram"))
-    )
-
-
 def _tagged(n: int, occ: int, doc: int):
     return lambda g: F.struct(F.lit(n).alias("n"), g.alias("gram"), F.lit(occ).alias("occ"), F.lit(doc).alias("doc"))
 

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 INDEX_COLUMNS = ["token", "song_id", "tf", "doc_freq", "song_name", "artist_name", "tfidf"]
 
-# Reasons a posting is left out of the index, in the order they are tested.
-DROP_REASONS = ["no_song", "song_conflict", "null_artist", "no_artist", "artist_conflict"]
-
 
 def dedupe_postings(postings: DataFrame, doc: str = "song_id", term: str = "token",
                     count: str = "count", tf: str = "tf") -> DataFrame:

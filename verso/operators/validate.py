@@ -99,13 +99,6 @@ def type_report(df: DataFrame, keys: Sequence[str], spec: dict[str, str]) -> Dat
     return out
 
 
-def null_fields_report(df: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Rows with at least one null among ``fields``: ``keep`` columns plus ``missing_fields``,
-    the null field names in the given order joined by ','. Empty strings are not null."""
-    names = F.concat_ws(",", *[F.when(F.col(f).isNull(), F.lit(f)) for f in fields])
-    return df.select(*keep, names.alias("missing_fields")).where(F.col("missing_fields") != "")
-
-
 def split_by_nulls(df: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """(passing rows, failing rows with ``missing_fields``) for required ``fields``."""
     names = F.concat_ws(",", *[F.when(F.col(f).isNull(), F.lit(f)) for f in fields])

@@ -39,3 +39,15 @@ def test_partition_count_does_not_change_cleaning(spark, sf001):
     a = gr.sanitize(c.coalesce(1), "body", ["id", "retrieved_on"])
     b = gr.sanitize(c.repartition(13), "body", ["id", "retrieved_on"])
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_search_prunes_index_buckets(spark, sf001):
+    from verso.operators import search as sr
+
+    df = sr.search(lyrics.index_postings(spark, sf001), lyrics.requests(spark, sf001))
+    plan = executed_plan(df)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "tfidf" in line]
+    assert any("dynamicpruningexpression(token_bucket" in line for line in scans)
+    one = lyrics.search_query(spark, sf001, "love you", "or")
+    scans = [line for line in executed_plan(one).splitlines() if "FileScan parquet" in line and "tfidf" in line]
+    assert scans and all("PartitionFilters: [token_bucket" in line for line in scans)

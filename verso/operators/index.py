@@ -19,6 +19,31 @@ from pyspark.sql import functions as F
 
 INDEX_COLUMNS = ["token", "song_id", "tf", "doc_freq", "song_name", "artist_name", "tfidf"]
 
+# Stored indexes are partitioned by a hash bucket of the token, so a search reads only the
+# buckets its terms fall in (dynamic partition pruning on the join, static for one query).
+TOKEN_BUCKETS = 64
+BUCKET = "token_bucket"
+
+
+def token_bucket(token: F.Column, buckets: int = TOKEN_BUCKETS) -> F.Column:
+    """The storage bucket of a token (stable across runs: a fixed-seed hash)."""
+    return F.pmod(F.xxhash64(token), F.lit(buckets)).cast("int")
+
+
+def bucketed_for_storage(index: DataFrame, doc: str) -> DataFrame:
+    """Add the token bucket and lay the index out for writing with ``partitionBy(BUCKET)``.
+
+    Rows are range-partitioned on ``(bucket, token, doc)`` and sorted, so each task writes
+    a contiguous slice into few bucket folders, a hot token spans several tasks, and row
+    groups inside a bucket are ordered by token.
+    """
+    keys = [BUCKET, "token", doc]
+    return (
+        index.withColumn(BUCKET, token_bucket(F.col("token")))
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+    )
+
 
 def dedupe_postings(postings: DataFrame, doc: str = "song_id", term: str = "token",
                     count: str = "count", tf: str = "tf") -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verso.functions.text import compat_query_terms, query_terms, search_mode
+from verso.operators.index import BUCKET, token_bucket
 from verso.operators.rank import page_within_groups, ranks_within_groups
 
 PAGE_SIZE = 20
@@ -65,7 +66,16 @@ def request_terms(requests_norm: DataFrame) -> DataFrame:
 
 
 def term_matches(index: DataFrame, terms: DataFrame, doc: str = "song_id") -> DataFrame:
-    """Index rows whose token equals a request's term, with the request's columns."""
+    """Index rows whose token equals a request's term, with the request's columns.
+
+    A stored index carries its token bucket as a partition column; the join then also
+    matches on the bucket, so Spark prunes the index folders no term falls in.
+    """
+    if BUCKET in index.columns:
+        idx = index.select(F.col(BUCKET), F.col("token"), F.col(doc), F.col("tfidf"))
+        t = terms.withColumn("_term_bucket", token_bucket(F.col("term")))
+        cond = (t["_term_bucket"] == idx[BUCKET]) & (t["term"] == idx["token"])
+        return t.join(idx, cond).drop("term", "_term_bucket", BUCKET)
     idx = index.select(F.col("token"), F.col(doc), F.col("tfidf"))
     return terms.join(idx, terms["term"] == idx["token"]).drop("term")
 

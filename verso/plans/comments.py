@@ -23,7 +23,7 @@ from verso.sources import store
 from verso.sources.convert import convert_once
 from verso.sources.tables import read_table
 
-COMMENT_INDEX_LAYOUT = "comment-index-v2"
+COMMENT_INDEX_LAYOUT = "comment-index-v3"
 
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,14 +229,17 @@ def comment_index_store(spark: SparkSession, data_dir: str) -> str:
 def stored_comment_index(spark: SparkSession, data_dir: str, rebuild: bool = False) -> str:
     """The committed comment index version for ``data_dir``, building one if none exists.
 
-    The version holds ``postings`` (range-partitioned and sorted by token) and ``docs``.
+    The version holds ``postings`` (partitioned by token bucket, sorted by token) and
+    ``docs``.
     """
     base = comment_index_store(spark, data_dir)
     version = None if rebuild else store.current_version(spark, base)
     if version is None:
         idx, docs = build_comment_index(spark, data_dir)
-        idx = idx.repartitionByRange("token", "id").sortWithinPartitions("token", "id")
-        version = store.write_version(spark, base, {"postings": idx, "docs": docs})
+        version = store.write_version(
+            spark, base, {"postings": ix.bucketed_for_storage(idx, "id"), "docs": docs},
+            partition_by={"postings": [ix.BUCKET]},
+        )
     return version
 
 

@@ -18,7 +18,7 @@ from verso.sources.tables import read_table
 from verso.session import work_path
 
 # Bump when the stored index layout or scoring changes, so old stores are not reused.
-INDEX_LAYOUT = "index-v1"
+INDEX_LAYOUT = "index-v2"
 
 # Declared length limits of the search tables, in characters.
 ARTIST_LIMITS = {"artist_name": 255}
@@ -79,15 +79,14 @@ def build_and_store_index(spark: SparkSession, artist: DataFrame, song: DataFram
             if name != "length":
                 va.require_empty(report, name)
     status = ix.song_status(song, artist)
-    postings = ix.build_index(song_token, song, artist)
-    postings = postings.repartitionByRange("token", "song_id").sortWithinPartitions("token", "song_id")
+    postings = ix.bucketed_for_storage(ix.build_index(song_token, song, artist), "song_id")
     tables = {
         "postings": postings,
         "songs": status.where(F.col("reason").isNull()).select("song_id", "song_name", "artist_name", "page_link"),
         "quarantine": status.where(F.col("reason").isin("song_conflict", "artist_conflict")),
     }
     tables.update({f"report_{k}": v for k, v in constraint_reports(artist, song, song_token).items()})
-    return store.write_version(spark, base, tables)
+    return store.write_version(spark, base, tables, partition_by={"postings": [ix.BUCKET]})
 
 
 def refresh_index(spark: SparkSession, artist: DataFrame, song: DataFrame, song_token: DataFrame,
@@ -147,16 +146,18 @@ def search_query(spark: SparkSession, data_dir: str, query: str, mode: str = "an
     """Answer one query string: its page of ``rank, song_id, song_name, artist_name,
     page_link, score, total``, the interactive form of ``lyrics_search_requests``.
 
-    The query's terms (a handful of strings) are computed by Spark and brought to the
-    driver, so the index scan gets a literal ``token IN (...)`` filter; the stored index
-    is sorted by token, so Parquet skips every row group that cannot hold a term.
+    The query's terms (a handful of strings) and their buckets are computed by Spark and
+    brought to the driver, so the scan reads only those bucket folders and gets a literal
+    ``token IN (...)`` filter; within a bucket the index is sorted by token, so Parquet
+    skips every row group that cannot hold a term.
     """
     if offset < 1:
         raise ValueError("offset must be at least 1")
     req = spark.createDataFrame([(0, query, mode, offset)], "query_id bigint, query string, mode string, offset int")
     norm = sr.normalize_requests(req)
-    terms = [t for row in norm.select(F.explode("terms").alias("t")).collect() for t in [row.t]]
-    index = index_postings(spark, data_dir).where(F.col("token").isin(terms))
+    pairs = norm.select(F.explode("terms").alias("t")).select("t", ix.token_bucket(F.col("t")).alias("b")).collect()
+    terms, buckets = [p.t for p in pairs], sorted({p.b for p in pairs})
+    index = index_postings(spark, data_dir).where(F.col(ix.BUCKET).isin(buckets) & F.col("token").isin(terms))
     page = sr.search(index, req, size=size)
     return page.join(index_songs(spark, data_dir), "song_id", "left").select(
         "rank", "song_id", "song_name", "artist_name", "page_link", "score", "total"

@@ -62,18 +62,23 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def write_version(spark: SparkSession, base: str, tables: dict[str, DataFrame], parallel: int = 4) -> str:
+def write_version(spark: SparkSession, base: str, tables: dict[str, DataFrame], parallel: int = 4,
+                  partition_by: dict[str, list[str]] | None = None) -> str:
     """Write every table of ``tables`` into a new version, then commit it; return it.
 
     Tables are written by up to ``parallel`` concurrent Spark jobs (the scheduler runs
     jobs from several driver threads side by side); the version is committed only after
-    all of them have succeeded.
+    all of them have succeeded. ``partition_by`` names partition columns per table.
     """
     version = new_version(base)
+    partition_by = partition_by or {}
 
     def write(item):
         name, df = item
-        df.write.mode("errorifexists").parquet(f"{version}/{name}")
+        w = df.write.mode("errorifexists")
+        if name in partition_by:
+            w = w.partitionBy(*partition_by[name])
+        w.parquet(f"{version}/{name}")
 
     if parallel > 1 and len(tables) > 1:
         with ThreadPoolExecutor(max_workers=parallel) as pool:

@@ -21,7 +21,7 @@ INDEX_COLUMNS = ["token", "song_id", "tf", "doc_freq", "song_name", "artist_name
 
 # Stored indexes are partitioned by a hash bucket of the token, so a search reads only the
 # buckets its terms fall in (dynamic partition pruning on the join, static for one query).
-TOKEN_BUCKETS = 64
+TOKEN_BUCKETS = 16
 BUCKET = "token_bucket"
 
 

@@ -23,7 +23,7 @@ from verso.sources import store
 from verso.sources.convert import convert_once
 from verso.sources.tables import read_table
 
-COMMENT_INDEX_LAYOUT = "comment-index-v3"
+COMMENT_INDEX_LAYOUT = "comment-index-v4"
 
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:

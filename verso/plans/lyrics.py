@@ -18,7 +18,7 @@ from verso.sources.tables import read_table
 from verso.session import work_path
 
 # Bump when the stored index layout or scoring changes, so old stores are not reused.
-INDEX_LAYOUT = "index-v2"
+INDEX_LAYOUT = "index-v3"
 
 # Declared length limits of the search tables, in characters.
 ARTIST_LIMITS = {"artist_name": 255}

@@ -157,16 +157,37 @@ def score_table(index: DataFrame) -> DataFrame:
     return index.select("song_id", "token", F.col("tfidf").alias("score"))
 
 
-def count_postings(docs: DataFrame, doc: str, text: str) -> DataFrame:
-    """Counted postings ``(doc, token, count)`` from raw text.
+def count_postings(docs: DataFrame, doc: str, text: str, attrs: list[str] | None = None) -> DataFrame:
+    """Counted postings ``(doc, *attrs, token, count)`` from raw text.
 
     The search-side tokenizer: lowercase, split on whitespace, trim ASCII punctuation at
-    both ends, drop empty pieces. Null and empty texts give no rows.
+    both ends, drop empty pieces. Null and empty texts give no rows. ``attrs`` are
+    per-document columns carried through (they depend on ``doc`` only), so the index
+    needs no join back to the documents.
     """
     from verso.functions.text import trimmed_pieces
 
-    pieces = docs.select(doc, F.explode(trimmed_pieces(F.lower(F.col(text)))).alias("token"))
-    return pieces.groupBy(doc, "token").agg(F.count(F.lit(1)).cast("int").alias("count"))
+    attrs = attrs or []
+    pieces = docs.select(doc, *attrs, F.explode(trimmed_pieces(F.lower(F.col(text)))).alias("token"))
+    return pieces.groupBy(doc, *attrs, "token").agg(F.count(F.lit(1)).cast("int").alias("count"))
+
+
+def index_from_postings(postings: DataFrame, n_docs: DataFrame, doc: str, attrs: list[str]) -> DataFrame:
+    """An index from counted postings that carry their document attributes.
+
+    ``postings`` is ``(doc, *attrs, token, count)`` with one row per ``(doc, token)``;
+    ``n_docs`` is a one-row ``_n_docs`` scalar. Returns ``token, doc, tf, doc_freq,
+    *attrs, tfidf``.
+    """
+    freq = postings.groupBy("token").agg(F.count(F.lit(1)).cast("bigint").alias("doc_freq"))
+    return (
+        postings.join(freq, "token")
+        .crossJoin(F.broadcast(n_docs))
+        .select(
+            "token", doc, F.col("count").alias("tf"), "doc_freq", *attrs,
+            tfidf(F.col("count"), F.col("_n_docs"), F.col("doc_freq")).alias("tfidf"),
+        )
+    )
 
 
 def build_doc_index(postings: DataFrame, docs: DataFrame, doc: str, attrs: list[str]) -> DataFrame:

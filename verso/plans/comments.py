@@ -23,7 +23,10 @@ from verso.sources import store
 from verso.sources.convert import convert_once
 from verso.sources.tables import read_table
 
-COMMENT_INDEX_LAYOUT = "comment-index-v4"
+COMMENT_INDEX_LAYOUT = "comment-index-v5"
+
+# Per-comment columns carried on every posting of the comment index.
+COMMENT_DOC_ATTRS = ["subreddit", "link_id"]
 
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,11 +218,21 @@ def comment_postings_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.count_postings(corpus(spark, data_dir), "id", "body")
 
 
-def build_comment_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(index postings, per-comment docs ``id, subreddit, link_id``) of the current corpus."""
-    c = corpus(spark, data_dir).select("id", "body", "subreddit", "link_id")
-    postings = ix.count_postings(c, "id", "body")
-    return ix.build_doc_index(postings, c, "id", ["subreddit", "link_id"]), c.select("id", "subreddit", "link_id")
+def comment_postings_with_attrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted postings of the current corpus carrying ``subreddit`` and ``link_id``."""
+    c = corpus(spark, data_dir).select("id", "body", *COMMENT_DOC_ATTRS)
+    return ix.count_postings(c, "id", "body", COMMENT_DOC_ATTRS)
+
+
+def comment_index_from(spark: SparkSession, data_dir: str, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(index rows, per-comment docs) from stored counted postings.
+
+    N is the number of distinct comment ids, read from the id column of the dump (the
+    corpus has one row per id), so the current-version aggregation is not run again.
+    """
+    n_docs = comments(spark, data_dir).agg(F.count_distinct("id").cast("bigint").alias("_n_docs"))
+    docs = postings.select("id", *COMMENT_DOC_ATTRS).dropDuplicates(["id"])
+    return ix.index_from_postings(postings, n_docs, "id", COMMENT_DOC_ATTRS), docs
 
 
 def comment_index_store(spark: SparkSession, data_dir: str) -> str:
@@ -229,17 +242,22 @@ def comment_index_store(spark: SparkSession, data_dir: str) -> str:
 def stored_comment_index(spark: SparkSession, data_dir: str, rebuild: bool = False) -> str:
     """The committed comment index version for ``data_dir``, building one if none exists.
 
-    The version holds ``postings`` (partitioned by token bucket, sorted by token) and
-    ``docs``.
+    The counted postings are written first into the new version (``counts``); the index
+    (``postings``, partitioned by token bucket and sorted by token) and ``docs`` are then
+    built from that table, so the current-version aggregation and the tokenizing run
+    once. The version is committed after all three tables are written.
     """
     base = comment_index_store(spark, data_dir)
     version = None if rebuild else store.current_version(spark, base)
     if version is None:
-        idx, docs = build_comment_index(spark, data_dir)
-        version = store.write_version(
-            spark, base, {"postings": ix.bucketed_for_storage(idx, "id"), "docs": docs},
+        version = store.new_version(base)
+        store.write_tables(version, {"counts": comment_postings_with_attrs(spark, data_dir)})
+        idx, docs = comment_index_from(spark, data_dir, spark.read.parquet(version + "/counts"))
+        store.write_tables(
+            version, {"postings": ix.bucketed_for_storage(idx, "id"), "docs": docs},
             partition_by={"postings": [ix.BUCKET]},
         )
+        store.commit(spark, version)
     return version
 
 

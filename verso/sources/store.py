@@ -71,6 +71,14 @@ def write_version(spark: SparkSession, base: str, tables: dict[str, DataFrame],
     all of them have succeeded. ``partition_by`` names partition columns per table.
     """
     version = new_version(base)
+    write_tables(version, tables, parallel, partition_by)
+    commit(spark, version)
+    return version
+
+
+def write_tables(version: str, tables: dict[str, DataFrame], parallel: int = 4,
+                 partition_by: dict[str, list[str]] | None = None) -> None:
+    """Write tables into an uncommitted version folder (see ``write_version``)."""
     partition_by = partition_by or {}
 
     def write(item):
@@ -87,8 +95,6 @@ def write_version(spark: SparkSession, base: str, tables: dict[str, DataFrame],
     else:
         for item in tables.items():
             write(item)
-    commit(spark, version)
-    return version
 
 
 def read_current(spark: SparkSession, base: str, table: str) -> DataFrame:

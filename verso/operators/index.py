@@ -188,22 +188,3 @@ def index_from_postings(postings: DataFrame, n_docs: DataFrame, doc: str, attrs:
             tfidf(F.col("count"), F.col("_n_docs"), F.col("doc_freq")).alias("tfidf"),
         )
     )
-
-
-def build_doc_index(postings: DataFrame, docs: DataFrame, doc: str, attrs: list[str]) -> DataFrame:
-    """An index over any corpus: ``token, doc, tf, doc_freq, *attrs, tfidf``.
-
-    ``postings`` is ``(doc, token, count)`` with one row per key; ``docs`` has one row per
-    document (its ``attrs`` are copied to every posting) and defines ``N``.
-    """
-    freq = postings.groupBy("token").agg(F.count(F.lit(1)).cast("bigint").alias("doc_freq"))
-    n_docs = docs.agg(F.count_distinct(doc).cast("bigint").alias("_n_docs"))
-    return (
-        postings.join(docs.select(doc, *attrs), doc)
-        .join(freq, "token")
-        .crossJoin(F.broadcast(n_docs))
-        .select(
-            "token", doc, F.col("count").alias("tf"), "doc_freq", *attrs,
-            tfidf(F.col("count"), F.col("_n_docs"), F.col("doc_freq")).alias("tfidf"),
-        )
-    )

@@ -75,3 +75,11 @@ def test_thread_depth_matches_walk_up(spark, sf001):
     for i in parent:
         depth, root = walk(i)
         assert got[i] == (depth, root, depth is not None), i
+
+
+def test_bigram_heavy_hitters_equal_exact_threshold(spark, sf001):
+    exact = {r.gram: r.occurrences for r in comments.comment_gram_counts(spark, sf001).where("n = 2").collect()}
+    total = sum(exact.values())
+    want = {g: float(c) for g, c in exact.items() if c >= comments.HEAVY_SHARE * total}
+    got = {r.gram: r.est_count for r in comments.approx_bigram_heavy_hitters(spark, sf001).collect()}
+    assert want and got == want

@@ -83,3 +83,12 @@ def test_bigram_heavy_hitters_equal_exact_threshold(spark, sf001):
     want = {g: float(c) for g, c in exact.items() if c >= comments.HEAVY_SHARE * total}
     got = {r.gram: r.est_count for r in comments.approx_bigram_heavy_hitters(spark, sf001).collect()}
     assert want and got == want
+
+
+def test_subreddit_author_estimates_within_five_percent(spark, sf001):
+    c = comments.comments(spark, sf001)
+    a = F.when(F.col("author").isNotNull() & (F.col("author") != "[deleted]"), F.col("author"))
+    exact = {r.subreddit: r.x for r in c.groupBy("subreddit").agg(F.count_distinct(a).alias("x")).collect()}
+    got = {r.subreddit: r.est_authors for r in comments.approx_subreddit_distinct_authors(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[s] - exact[s]) <= 0.05 * exact[s] for s in exact)

@@ -11,12 +11,14 @@ The plan for a table of requests (rather than one request at a time):
    once per request.
 2. ``request_terms``: explode to ``(query_id, term)``, carrying mode, term count and
    offset so later steps need no join back to the requests.
-3. ``term_matches``: an equi-join of the index with the terms on token. Only token,
-   document id and tfidf are read from the index (column pruning), and adaptive
-   execution broadcasts whichever side is measured small.
+3. ``term_matches``: an equi-join of the index with the terms on token (and token
+   bucket, for a stored index, so dynamic partition pruning skips bucket folders no term
+   falls in). Only token, document id and tfidf are read from the index (column
+   pruning), and adaptive execution broadcasts whichever side is measured small.
 4. ``score_sums``: sum of tfidf per ``(query_id, document)``, combined map-side.
 5. Paging with ``rank.page_within_groups``, so a request whose terms match most of the
-   corpus is ranked in buckets and never in one task.
+   corpus is ranked in buckets and never in one task; the same pass yields each
+   request's hit total.
 """
 
 from __future__ import annotations

@@ -22,12 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from verso.llm.bitmap import bitmap, contains
 from verso.llm.tables import keep, table
 from verso.llm.textbytes import ALNUM, LOWER, Spans, grams, slices, text_bytes, words
 
 WINDOW = 10
 SHINGLE = 4
-MAX_BITS = 26  # a bitmap of 8 MB at most
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,32 +58,20 @@ def _windows(window: int, shingle: int):
     return run
 
 
-def _bitmap(hashes: DataFrame, column: str) -> tuple[np.ndarray, int]:
-    """A bit for the first bits of each hash, and how many bits these are."""
-    n = hashes.count()
-    bits = min(MAX_BITS, max(16, (n * 256).bit_length()))
-    place = F.shiftrightunsigned(column, 64 - bits)
-    found = hashes.groupBy(F.shiftright(place, 6).alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned({column}, {64 - bits}) & 63 as int)))").alias("w")).toArrow()
-    out = np.zeros(1 << (bits - 6), dtype=np.int64)
-    out[found["at"].to_numpy()] = found["w"].to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool), bits
-
-
-def _wanted(h: np.ndarray, text: np.ndarray, sizes: list[int], bits: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _wanted(h: np.ndarray, text: np.ndarray, sizes: list[int], filter_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(shingle, first word) of the places whose shingle may be one of the bitmap's."""
     out = []
     for size in sizes:
         g, at = grams(h, text, size)
-        hit = bits[(g >> np.uint64(64 - width)).astype(np.int64)]
+        hit = contains(filter_, g)
         out.append((g[hit], at[hit]))
     return np.concatenate([g for g, _ in out]), np.concatenate([at for _, at in out])
 
 
 def _count(sizes: list[int], filter_):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, width = filter_.value
         for batch in slices(batches, "text"):
-            g, _ = _wanted(*_word_hashes(batch.column("text")), sizes, bits, width)
+            g, _ = _wanted(*_word_hashes(batch.column("text")), sizes, filter_.value)
             g, n = np.unique(g, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(g.view(np.int64)), pa.array(n.astype(np.int64))], names=["shingle", "n"])
 
@@ -94,13 +82,12 @@ def _places(sizes: list[int], filter_, window: int):
     """A row for each document, and one for each place of a wanted shingle with the words around it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, width = filter_.value
         row = TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
             h, text = _word_hashes(batch.column("text"))
             n = np.bincount(text, minlength=batch.num_rows)
             first = np.cumsum(n) - n
-            g, at = _wanted(h, text, sizes, bits, width)
+            g, at = _wanted(h, text, sizes, filter_.value)
             doc = text[at]
             a = np.maximum(at - window + 1, first[doc])
             b = np.minimum(at + window, first[doc] + n[doc])
@@ -137,15 +124,15 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, shin
     parts = windows.select("words", F.posexplode("shingles").alias("offset", "shingle")).distinct()
 
     wanted = parts.select("shingle").distinct()
-    seen = docs.mapInArrow(_count(sizes, spark.sparkContext.broadcast(_bitmap(wanted, "shingle"))), "shingle long, n long")
+    seen = docs.mapInArrow(_count(sizes, spark.sparkContext.broadcast(bitmap(wanted, "shingle"))), "shingle long, n long")
     frequency = seen.groupBy("shingle").agg(F.sum("n").alias("n"))
     rarest = keep(
         parts.join(frequency, "shingle", "left").groupBy("words")
         .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "offset")).alias("r"))
         .where("r.n > 0").select("words", F.col("r.shingle").alias("key"), F.col("r.offset").alias("offset")), "rarest")
 
-    bitmap = spark.sparkContext.broadcast(_bitmap(rarest.select("key").distinct(), "key"))
-    places = keep(docs.mapInArrow(_places(sizes, bitmap, window), "row long, doc_id long, n_words long, shingle long, at long, "
+    chosen = spark.sparkContext.broadcast(bitmap(rarest.select("key").distinct(), "key"))
+    places = keep(docs.mapInArrow(_places(sizes, chosen, window), "row long, doc_id long, n_words long, shingle long, at long, "
                                   "`from` long, around array<long>"), "places")
     begin = F.col("at") - F.col("offset")
     fits = (begin >= F.col("from")) & (begin + F.size("words") <= F.col("from") + F.size("around"))

@@ -50,19 +50,31 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-class Spans:
+class Sums:
+    """Hashes of any spans of a row of 64-bit values."""
+
+    def __init__(self, values: np.ndarray):
+        power, self._inverse = _powers(1 << max(16, int(len(values)).bit_length()))
+        self._sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * power[: len(values)], out=self._sums[1:])
+
+    def __len__(self) -> int:
+        return len(self._sums) - 1
+
+    def span(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """uint64 sum for ``values[start:end]``, equal for equal spans; not mixed, length not included."""
+        return (self._sums[end] - self._sums[start]) * self._inverse[start]
+
+
+class Spans(Sums):
     """Hashes of any spans of a byte array."""
 
     def __init__(self, data: np.ndarray):
-        n = 1 << max(16, int(len(data)).bit_length())
-        power, self._inverse = _powers(n)
-        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=self._sums[1:])
+        super().__init__(_BYTE_VALUES[data])
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """uint64 hash of ``data[start:end]`` for each pair."""
-        h = (self._sums[end] - self._sums[start]) * self._inverse[start]
-        return mix(h + (end - start).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+        return mix(self.span(start, end) + (end - start).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
 def cuts(column: pa.Array, max_bytes: int = MAX_BYTES, max_rows: int = 1 << 30) -> Iterator[tuple[int, int]]:

@@ -13,8 +13,10 @@ All that follows keeps groups of copies from growing into all their pairs:
 2. Under each key all meet one hub, the text with most company. Pairs whose signatures are
    near enough are confirmed on the full sets, and links join texts into components. The
    original of a group of copies is its hub, so this settles most groups with a link a text.
-3. Under keys where different components are left, all pairs across them are compared by
-   signature, in blocks of bounded size, and confirmed in the same way. No link is lost.
+3. Texts that share their main hub but are left in different components are compared with
+   one another on their full sets, in blocks of bounded size.
+4. Other pairs across components under a key are compared by signature, each pair under the
+   first key that it shares, and confirmed like those with a hub. No link is lost.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ PERCENT = 80  # least similarity of a link
 PARTS, PART = 16, 5
 VALUES = PARTS * PART
 DISTANCE = 2 * PARTS - 1  # the most for which a part with one difference at most is certain
-BLOCK = 1000  # texts on each side of a comparison
+BLOCK = 256  # texts on each side of a comparison
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -87,15 +89,23 @@ def _values(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, VALUES)
 
 
+def part_keys(values: np.ndarray) -> np.ndarray:
+    """Keys of each signature, by part and by the value left out."""
+    v = values.astype(np.uint64).reshape(-1, PARTS, PART)
+    out = np.empty(v.shape, dtype=np.uint64)
+    for without in range(PART):
+        key = np.full(v.shape[:2], without, dtype=np.uint64) + np.arange(PARTS, dtype=np.uint64) * np.uint64(PART)
+        for i in range(PART):
+            if i != without:
+                key = mix(key * np.uint64(1 << 16) + v[:, :, i])
+        out[:, :, without] = key
+    return out.view(np.int64)
+
+
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        v = _values(batch.column("signature")).astype(np.uint64).reshape(-1, PARTS, PART)
-        for without in range(PART):
-            key = np.full(v.shape[:2], without, dtype=np.uint64) + np.arange(PARTS, dtype=np.uint64) * np.uint64(PART)
-            for i in range(PART):
-                if i != without:
-                    key = mix(key * np.uint64(1 << 16) + v[:, :, i])
-            yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), batch.column("id").take(pa.array(np.repeat(np.arange(len(v)), PARTS)))], names=["key", "id"])
+        key = part_keys(_values(batch.column("signature")))
+        yield pa.RecordBatch.from_arrays([pa.array(key.ravel()), batch.column("id").take(pa.array(np.repeat(np.arange(len(key)), VALUES)))], names=["key", "id"])
 
 
 @F.arrow_udf(IntegerType())
@@ -131,19 +141,68 @@ def _full_sets(n: int, wanted):
     return run
 
 
+def _sides(data: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return tuple(data.filter(pa.compute.equal(data["side"], s)) for s in (0, 1))
+
+
+def _pairs(a: np.ndarray, b: np.ndarray) -> pa.Table:
+    return pa.table({"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64())})
+
+
 def _across(data: pa.Table) -> pa.Table:
-    """Pairs from two sides of a block whose components differ and whose signatures are near."""
-    left, right = (data.filter(pa.compute.equal(data["side"], s)) for s in (0, 1))
+    """Pairs from two sides of a block with near signatures, other components and other main hubs.
+
+    A pair is named only under the first of the keys that its signatures share.
+    """
+    left, right = _sides(data)
     a, b = (_values(t["signature"]) for t in (left, right))
-    ids = [t["id"].to_numpy() for t in (left, right)]
-    comps = [t["component"].to_numpy() for t in (left, right)]
-    out = [np.zeros((0, 2), dtype=np.int64)]
+    (ids, other_ids), (comps, other_comps), (hubs, other_hubs) = ([t[c].to_numpy() for t in (left, right)] for c in ("id", "component", "hub"))
+    key = data["key"][0].as_py()
+    out = [(ids[:0], ids[:0])]
     for i in range(len(a)):
-        other = np.flatnonzero(comps[1] != comps[0][i])
-        near = other[(b[other] != a[i]).sum(1) <= DISTANCE]
-        out.append(np.stack([np.full(len(near), ids[0][i]), ids[1][near]], 1))
-    pairs = np.concatenate(out)
-    return pa.table({"a": pairs.min(1), "b": pairs.max(1)}) if len(pairs) else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        rows = np.flatnonzero((other_comps != comps[i]) & (other_hubs != hubs[i]))
+        same = b[rows] == a[i]
+        near = same.sum(1) >= VALUES - DISTANCE
+        rows, same = rows[near], same[near].reshape(-1, PARTS, PART)
+        part = (same.sum(2) >= PART - 1).argmax(1)
+        without = (~same[np.arange(len(rows)), part]).argmax(1)
+        first = part_keys(a[i: i + 1])[0][part, without] == key
+        out.append((np.full(first.sum(), ids[i]), other_ids[rows[first]]))
+    return _pairs(*(np.concatenate(x) for x in zip(*out, strict=True)))
+
+
+def _linked(percent: int):
+    """Links between two sides of a block, one for each text and other component."""
+
+    def run(data: pa.Table) -> pa.Table:
+        left, right = _sides(data)
+        sets = [[np.frombuffer(x, dtype=np.uint64) for x in t["set"].to_pylist()] for t in (left, right)]
+        (ids, other_ids), (comps, other_comps) = ([t[c].to_numpy() for t in (left, right)] for c in ("id", "component"))
+        if not len(ids) or not len(other_ids):
+            return _pairs(ids[:0], ids[:0])
+        sizes = [np.array([len(x) for x in side]) for side in sets]
+        both = np.intersect1d(np.concatenate(sets[0]), np.concatenate(sets[1]))
+        common = np.zeros((len(ids), len(other_ids)), dtype=np.float32)
+        for at in range(0, len(both), 1 << 14):  # so many shingles at a time
+            some = both[at: at + (1 << 14)]
+            has = [np.stack([np.isin(some, x, assume_unique=True) for x in side]).astype(np.float32) for side in sets]
+            common += has[0] @ has[1].T
+        union = sizes[0][:, None] + sizes[1] - common.astype(np.int64)
+        i, j = np.nonzero((100 * common.astype(np.int64) >= percent * union) & (comps[:, None] != other_comps))
+        _, one = np.unique(np.stack([i, other_comps[j]]), axis=1, return_index=True)
+        return _pairs(ids[i[one]], other_ids[j[one]])
+
+    return run
+
+
+def _blocked(rows: DataFrame, group: str, *columns: str) -> DataFrame:
+    """Each pair of blocks of a group's rows (id, size of the group), as two sides."""
+    dealt = rows.withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn("mine", F.pmod(F.xxhash64("id"), "blocks"))
+    every = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    sides = F.explode(F.array(
+        F.struct(F.col("mine").alias("i"), F.col("other").alias("j"), F.lit(0).alias("side")),
+        F.struct(F.col("other").alias("i"), F.col("mine").alias("j"), F.lit(1).alias("side"))))
+    return every.select(group, "id", "component", *columns, sides.alias("s")).select(group, "id", "component", *columns, "s.*").where("i <= j")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -170,38 +229,50 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select(F.col("key").alias("of"), "size")
     shared = keep(keyed.join(sizes, F.col("key") == F.col("of")).select("key", "id", "size"), "keys")
     company = shared.groupBy("id").agg(F.sum("size").alias("company")).select(F.col("id").alias("of"), "company")
-    hubs = shared.join(company, F.col("id") == F.col("of")).groupBy("key").agg(F.max(F.struct("company", "id")).alias("m")).select(F.col("key").alias("of"), F.col("m.id").alias("hub"))
-    stars = shared.join(hubs, F.col("key") == F.col("of")).where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    hubs = shared.join(company, F.col("id") == F.col("of")).groupBy("key").agg(F.max(F.struct("company", "id")).alias("m")).select(F.col("key").alias("of"), "m")
+    met = keep(shared.join(hubs, F.col("key") == F.col("of")).groupBy("id", "m").count(), "met").select("id", "m.company", F.col("m.id").alias("hub"))
+    stars = met.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     side = lambda df, name, value: df.select(F.col("id").alias(f"{name}_id"), *(F.col(v).alias(f"{name}_{v}") for v in value))
 
     def near(pairs: DataFrame) -> DataFrame:
         both = pairs.join(side(signatures, "a", ["signature"]), F.col("a") == F.col("a_id")).join(side(signatures, "b", ["signature"]), F.col("b") == F.col("b_id"))
         return both.where(_distance("a_signature", "b_signature") <= DISTANCE).select("a", "b")
 
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        found = texts.select("id", "text").mapInArrow(_full_sets(shingle, spark.sparkContext.broadcast(bitmap(wanted, "id"))), "id long, set binary")
+        return keep(found.groupBy("id").agg(F.first("set").alias("set")), "full-sets")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        found = texts.select("id", "text").mapInArrow(_full_sets(shingle, spark.sparkContext.broadcast(bitmap(wanted, "id"))), "id long, set binary")
-        full = keep(found.groupBy("id").agg(F.first("set").alias("set")), "full-sets")
+        full = full_sets(wanted)
         both = pairs.join(side(full, "a", ["set"]), F.col("a") == F.col("a_id")).join(side(full, "b", ["set"]), F.col("b") == F.col("b_id"))
         common, size = F.col("common"), (F.octet_length("a_set") + F.octet_length("b_set")) / 8
         return keep(both.select("a", "b", size.cast("long").alias("size"), _common("a_set", "b_set").cast("long").alias("common"))
                     .where(100 * common >= percent * (F.col("size") - common)).select("a", "b"), "links")
 
+    def with_component(rows: DataFrame) -> DataFrame:
+        known = found.select(F.col("id").alias("of"), "component")
+        return rows.join(known, F.col("id") == F.col("of"), "left").select(*rows.columns, F.coalesce("component", "id").alias("component"))
+
+    def apart(rows: DataFrame, group: str) -> DataFrame:
+        """The rows of groups with different components, with the group's size."""
+        mixed = rows.groupBy(group).agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size")).where("x <> y").select(F.col(group).alias("of"), "size")
+        return rows.join(mixed, F.col(group) == F.col("of")).drop("of")
+
     links = confirmed(keep(near(stars), "pairs"))
     found = components(links)
 
-    # Where components are left apart under a key of three texts or more, compare across them.
-    of = shared.where("size > 2").join(found.select(F.col("id").alias("of"), "component"), F.col("id") == F.col("of"), "left").select(
-        "key", "id", "size", F.coalesce("component", "id").alias("component"))
-    apart = of.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select(F.col("key").alias("of"))
-    blocks = F.ceil(F.col("size") / BLOCK)
-    dealt = of.join(apart, F.col("key") == F.col("of"), "left_semi").withColumn("blocks", blocks).withColumn("mine", F.pmod(F.xxhash64("id"), "blocks"))
-    full = dealt.join(signatures.select(F.col("id").alias("of"), "signature"), F.col("id") == F.col("of"))
-    sided = full.select("key", "id", "component", "signature", "mine", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
-        "key", "id", "component", "signature", F.explode(F.array(
-            F.struct(F.col("mine").alias("i"), F.col("other").alias("j"), F.lit(0).alias("side")),
-            F.struct(F.col("other").alias("i"), F.col("mine").alias("j"), F.lit(1).alias("side")))).alias("s")).select("key", "id", "component", "signature", "s.*").where("i <= j")
-    more = keep(sided.groupBy("key", "i", "j").applyInArrow(_across, "a long, b long").distinct().join(links, ["a", "b"], "left_anti"), "pairs")
+    main = keep(met.groupBy("id").agg(F.max(F.struct("company", "hub")).alias("m")).select("id", F.col("m.hub").alias("hub")), "main-hubs")
+    around = keep(apart(with_component(main), "hub"), "around-hubs")
+    sets_around = around.join(full_sets(around.select("id")).select(F.col("id").alias("of"), "set"), F.col("id") == F.col("of"))
+    exact = _blocked(sets_around, "hub", "set").groupBy("hub", "i", "j").applyInArrow(_linked(percent), "a long, b long")
+    links = keep(links.union(exact).distinct(), "links")
+    found = components(links)
+
+    # A key with two texts needs no more: one of them was the hub.
+    left = apart(with_component(shared.where("size > 2").select("key", "id")), "key")
+    signed = left.join(signatures.select(F.col("id").alias("of"), "signature"), F.col("id") == F.col("of")).drop("of").join(main.select(F.col("id").alias("of"), "hub"), F.col("id") == F.col("of"))
+    more = keep(_blocked(signed, "key", "signature", "hub").groupBy("key", "i", "j").applyInArrow(_across, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
         found = components(links.union(confirmed(more)))
 

@@ -13,10 +13,9 @@ All that follows keeps groups of copies from growing into all their pairs:
 2. Under each key all meet one hub, the text with most company. Pairs whose signatures are
    near enough are confirmed on the full sets, and links join texts into components. The
    original of a group of copies is its hub, so this settles most groups with a link a text.
-3. Texts that share their main hub but are left in different components are compared with
-   one another on their full sets, in blocks of bounded size.
-4. Other pairs across components under a key are compared by signature, each pair under the
-   first key that it shares, and confirmed like those with a hub. No link is lost.
+3. Under keys where different components are left, all pairs across them are compared by
+   signature, in blocks of bounded size and each pair under the first key that it shares,
+   and confirmed in the same way. No link is lost.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ PERCENT = 80  # least similarity of a link
 PARTS, PART = 16, 5
 VALUES = PARTS * PART
 DISTANCE = 2 * PARTS - 1  # the most for which a part with one difference at most is certain
-BLOCK = 256  # texts on each side of a comparison
+BLOCK = 1000  # texts on each side of a comparison
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -105,7 +104,8 @@ def part_keys(values: np.ndarray) -> np.ndarray:
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         key = part_keys(_values(batch.column("signature")))
-        yield pa.RecordBatch.from_arrays([pa.array(key.ravel()), batch.column("id").take(pa.array(np.repeat(np.arange(len(key)), VALUES)))], names=["key", "id"])
+        yield pa.RecordBatch.from_arrays([pa.array(key.ravel()), batch.column("id").take(pa.array(np.repeat(np.arange(len(key)), VALUES))),
+                                          pa.array(np.tile(np.arange(VALUES, dtype=np.int16), len(key)))], names=["key", "id", "slot"])
 
 
 @F.arrow_udf(IntegerType())
@@ -150,51 +150,27 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pa.Table:
 
 
 def _across(data: pa.Table) -> pa.Table:
-    """Pairs from two sides of a block with near signatures, other components and other main hubs.
+    """Pairs from two sides of a block with near signatures, other components.
 
     A pair is named only under the first of the keys that its signatures share.
     """
     left, right = _sides(data)
     a, b = (_values(t["signature"]) for t in (left, right))
-    (ids, other_ids), (comps, other_comps), (hubs, other_hubs) = ([t[c].to_numpy() for t in (left, right)] for c in ("id", "component", "hub"))
-    key = data["key"][0].as_py()
+    (ids, other_ids), (comps, other_comps) = ([t[c].to_numpy() for t in (left, right)] for c in ("id", "component"))
+    slot = data["slot"][0].as_py()
     out = [(ids[:0], ids[:0])]
     for i in range(len(a)):
-        rows = np.flatnonzero((other_comps != comps[i]) & (other_hubs != hubs[i]))
+        rows = np.flatnonzero(other_comps != comps[i])
         same = b[rows] == a[i]
         near = same.sum(1) >= VALUES - DISTANCE
         rows, same = rows[near], same[near].reshape(-1, PARTS, PART)
         part = (same.sum(2) >= PART - 1).argmax(1)
         without = (~same[np.arange(len(rows)), part]).argmax(1)
-        first = part_keys(a[i: i + 1])[0][part, without] == key
+        first = part * PART + without == slot
         out.append((np.full(first.sum(), ids[i]), other_ids[rows[first]]))
     return _pairs(*(np.concatenate(x) for x in zip(*out, strict=True)))
 
 
-def _linked(percent: int):
-    """Links between two sides of a block, one for each text and other component."""
-
-    def run(data: pa.Table) -> pa.Table:
-        left, right = _sides(data)
-        sets = [[np.frombuffer(x, dtype=np.uint64) for x in t["set"].to_pylist()] for t in (left, right)]
-        (ids, other_ids), (comps, other_comps) = ([t[c].to_numpy() for t in (left, right)] for c in ("id", "component"))
-        if not len(ids) or not len(other_ids):
-            return _pairs(ids[:0], ids[:0])
-        sizes = [np.array([len(x) for x in side]) for side in sets]
-        both = np.intersect1d(np.concatenate(sets[0]), np.concatenate(sets[1]))
-        common = np.zeros((len(ids), len(other_ids)), dtype=np.float32)
-        for at in range(0, len(both), 1 << 14):  # so many shingles at a time
-            some = both[at: at + (1 << 14)]
-            has = [np.stack([np.isin(some, x, assume_unique=True) for x in side]).astype(np.float32) for side in sets]
-            common += has[0] @ has[1].T
-        union = sizes[0][:, None] + sizes[1] - common.astype(np.int64)
-        i, j = np.nonzero((100 * common.astype(np.int64) >= percent * union) & (comps[:, None] != other_comps))
-        _, one = np.unique(np.stack([i, other_comps[j]]), axis=1, return_index=True)
-        return _pairs(ids[i[one]], other_ids[j[one]])
-
-    return run
-
-
 def _blocked(rows: DataFrame, group: str, *columns: str) -> DataFrame:
     """Each pair of blocks of a group's rows (id, size of the group), as two sides."""
     dealt = rows.withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn("mine", F.pmod(F.xxhash64("id"), "blocks"))
@@ -225,13 +201,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     signatures = sets.select("id", "signature")
 
     # Under each key with company: who is there, how many, and the one with most company.
-    keyed = signatures.mapInArrow(_keys, "key long, id long")
+    keyed = signatures.mapInArrow(_keys, "key long, id long, slot short")
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select(F.col("key").alias("of"), "size")
-    shared = keep(keyed.join(sizes, F.col("key") == F.col("of")).select("key", "id", "size"), "keys")
+    shared = keep(keyed.join(sizes, F.col("key") == F.col("of")).select("key", "id", "slot", "size"), "keys")
     company = shared.groupBy("id").agg(F.sum("size").alias("company")).select(F.col("id").alias("of"), "company")
     hubs = shared.join(company, F.col("id") == F.col("of")).groupBy("key").agg(F.max(F.struct("company", "id")).alias("m")).select(F.col("key").alias("of"), "m")
-    met = keep(shared.join(hubs, F.col("key") == F.col("of")).groupBy("id", "m").count(), "met").select("id", "m.company", F.col("m.id").alias("hub"))
-    stars = met.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    stars = shared.join(hubs, F.col("key") == F.col("of")).select("id", F.col("m.id").alias("hub")).where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     side = lambda df, name, value: df.select(F.col("id").alias(f"{name}_id"), *(F.col(v).alias(f"{name}_{v}") for v in value))
 
     def near(pairs: DataFrame) -> DataFrame:
@@ -259,20 +234,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         mixed = rows.groupBy(group).agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size")).where("x <> y").select(F.col(group).alias("of"), "size")
         return rows.join(mixed, F.col(group) == F.col("of")).drop("of")
 
+    stars = keep(stars, "stars")
     links = confirmed(keep(near(stars), "pairs"))
     found = components(links)
 
-    main = keep(met.groupBy("id").agg(F.max(F.struct("company", "hub")).alias("m")).select("id", F.col("m.hub").alias("hub")), "main-hubs")
-    around = keep(apart(with_component(main), "hub"), "around-hubs")
-    sets_around = around.join(full_sets(around.select("id")).select(F.col("id").alias("of"), "set"), F.col("id") == F.col("of"))
-    exact = _blocked(sets_around, "hub", "set").groupBy("hub", "i", "j").applyInArrow(_linked(percent), "a long, b long")
-    links = keep(links.union(exact).distinct(), "links")
-    found = components(links)
-
     # A key with two texts needs no more: one of them was the hub.
-    left = apart(with_component(shared.where("size > 2").select("key", "id")), "key")
-    signed = left.join(signatures.select(F.col("id").alias("of"), "signature"), F.col("id") == F.col("of")).drop("of").join(main.select(F.col("id").alias("of"), "hub"), F.col("id") == F.col("of"))
-    more = keep(_blocked(signed, "key", "signature", "hub").groupBy("key", "i", "j").applyInArrow(_across, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti"), "pairs")
+    left = apart(with_component(shared.where("size > 2").select("key", "id", "slot")), "key")
+    signed = left.join(signatures.select(F.col("id").alias("of"), "signature"), F.col("id") == F.col("of"))
+    more = keep(_blocked(signed, "key", "signature", "slot").groupBy("key", "i", "j").applyInArrow(_across, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
         found = components(links.union(confirmed(more)))
 

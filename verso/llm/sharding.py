@@ -81,7 +81,7 @@ def shard(docs: DataFrame, shards: int = SHARDS, points: int = POINTS) -> DataFr
     ends = [0]
     for n, _, _ in dealt:
         ends.append(ends[-1] + n)
-    run = Bucketizer(splits=[float(e) for e in ends[:-1]] + [float("inf")], inputCol="from_0", outputCol="run")
+    run = Bucketizer(splits=[*map(float, ends), float("inf")], inputCol="from_0", outputCol="run")
     found = run.transform(placed.withColumn("from_0", (F.col("position") - 1).cast("double")))
     of = lambda values, key, kind: F.element_at(F.lit(values).cast(f"array<{kind}>"), F.col(key).cast("int") + 1)
     first = of([slot - start for (_, _, slot), start in zip(dealt, ends, strict=False)], "run", "long")

@@ -108,7 +108,7 @@ def _strip_urls(t):
     out, i = [], 0
     while i < len(t):
         for p in ("http://", "https://"):
-            if t.startswith(p, i) and i + len(p) < len(t) and t[i + len(p)] not in _WS | set(",;!()"):
+            if t.startswith(p, i):
                 j = i + len(p)
                 while j < len(t) and t[j] not in _WS | set(",;!()"):
                     j += 1

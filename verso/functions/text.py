@@ -37,8 +37,8 @@ SENTENCE_MARKS = [".", "!", "?", ",", ";", ":"]
 # A Markdown link: '[' text without ']' ']' '(' target without ')' ')'.
 MARKDOWN_LINK = r"\[([^\]]*)\]\([^)]*\)"
 
-# A bare URL: http:// or https:// up to whitespace or one of , ; ! ( ).
-BARE_URL = r"https?://[^" + WHITESPACE_CHARS + r",;!()]+"
+# A bare URL: http:// or https:// and all that follows up to whitespace or one of , ; ! ( ).
+BARE_URL = r"https?://[^" + WHITESPACE_CHARS + r",;!()]*"
 
 # A word is a run of letters and digits, possibly joined by single ASCII marks
 # (can't, mother-in-law, r/news); a sentence mark is a token on its own. The
@@ -177,23 +177,18 @@ def gram_lists(tokens: Column | str) -> Column:
 # Characters the legacy first step deletes: tab, line feed and 19 ASCII marks.
 COMPAT_DELETED = "\t\n#$%&*+/<=>@\\^_`{|}~"
 
-# Python's \w for str patterns: Unicode letters, digits and the underscore.
-_PY_WORD = r"[\p{L}\p{N}_]"
-_PY_NONWORD = r"[^\p{L}\p{N}_]"
-_P = r"\p{Punct}"
+# A mark has word characters (letters and digits; underscores are deleted before) around it, or not.
+_W, _M = r"[\p{L}\p{N}]", r"\p{Punct}"
 
-# The legacy token pattern: a mark with a non-word neighbour on at least one side and
-# characters on both sides, a word with at most one embedded mark, or a plain word.
-COMPAT_TOKEN = (
-    f"(?<={_PY_WORD}){_P}(?={_PY_NONWORD})|(?<={_PY_NONWORD}){_P}(?={_PY_WORD})"
-    f"|(?<={_PY_NONWORD}){_P}(?={_PY_NONWORD})|{_PY_WORD}+{_P}{_PY_WORD}+|{_PY_WORD}+"
-)
+# Legacy tokens: a word with at most one mark inside; or a single mark that isn't inside a
+# word and is neither the first nor the last character.
+COMPAT_TOKEN = rf"{_W}+(?:{_M}{_W}+)?|(?<!^)(?:{_M}(?!{_W})|(?<!{_W}){_M})(?!\z)"
 
-# The legacy unigram rule: delete every mark lacking a word character on either side.
-COMPAT_LONE_MARK = f"(?<!{_PY_WORD}){_P}|{_P}(?!{_PY_WORD})"
+# Legacy unigrams keep only the marks inside words; those are captured.
+COMPAT_MARKS = rf"(?<={_W})({_M})(?={_W})|{_M}"
 
-# The legacy link rewrite doubles the bracketed text; '.' must match CR as Python's does.
-COMPAT_LINK = r"(?d)(\[.*?\])(\(.*?\))"
+# The legacy link rewrite writes the bracketed text twice.
+COMPAT_LINK = r"\[([\s\S]*?)\]\([\s\S]*?\)"
 
 
 def compat_prepared_text(text: Column | str) -> Column:
@@ -203,7 +198,7 @@ def compat_prepared_text(text: Column | str) -> Column:
     is a no-op and is not applied.
     """
     t = F.lower(F.translate(_col(text), COMPAT_DELETED, ""))
-    t = F.regexp_replace(t, F.lit(COMPAT_LINK), F.lit("$1$1"))
+    t = F.regexp_replace(t, F.lit(COMPAT_LINK), F.lit("[$1][$1]"))
     return F.regexp_replace(t, F.lit(WHITESPACE_RUN), F.lit(" "))
 
 
@@ -217,7 +212,7 @@ def compat_sanitize_columns(text: Column | str) -> dict[str, Column]:
     tk = F.regexp_extract_all(t, F.lit(COMPAT_TOKEN), F.lit(0))
     return {
         "parsed_text": join_tokens(tk),
-        "unigrams": F.regexp_replace(t, F.lit(COMPAT_LONE_MARK), F.lit("")),
+        "unigrams": F.regexp_replace(t, F.lit(COMPAT_MARKS), F.lit("$1")),
         "bigrams": join_tokens(ngram_array(tk, 2, _compat_is_word)),
         "trigrams": join_tokens(ngram_array(tk, 3, _compat_is_word)),
     }

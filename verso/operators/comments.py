@@ -26,16 +26,17 @@ def _pick(df: DataFrame, key: str, order_key: F.Column, columns: list[str] | Non
     return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def latest_versions(comments: DataFrame, key: str = "id") -> DataFrame:
+def latest_versions(comments: DataFrame, key: str = "id", columns: list[str] | None = None) -> DataFrame:
     """One row per id: greatest ``retrieved_on``, then higher ``score``, then ``body`` in
-    code-point order with null last. All columns of the chosen row are kept unchanged."""
+    code-point order with null last. The chosen row's ``columns`` (default all) are kept
+    unchanged; only they and the ordering columns are read and shuffled."""
     order_key = F.struct(
         (-F.col("retrieved_on")).alias("a"),
         (-F.col("score").cast("bigint")).alias("b"),
         F.col("body").isNull().alias("c"),
         F.col("body").alias("d"),
     )
-    return _pick(comments, key, order_key)
+    return _pick(comments, key, order_key, columns)
 
 
 def first_versions(comments: DataFrame, key: str = "id") -> DataFrame:

@@ -130,8 +130,8 @@ def hit_totals(found: DataFrame) -> DataFrame:
 
 def result_pages(found: DataFrame, doc: str = "song_id", size: int = PAGE_SIZE) -> DataFrame:
     """The requested page of every request: ``query_id, rank, doc, score, total``."""
-    lo = F.col("page_offset")
-    hi = F.col("page_offset") + (size - 1)
+    lo = F.col("page_offset").cast("bigint")
+    hi = lo + (size - 1)
     page = page_within_groups(found, ["query_id"], rank_order(doc), lo, hi, tie_free=doc, size_col="total")
     return page.select("query_id", F.col("rank").cast("int"), doc, "score", F.col("total").cast("bigint"))
 
@@ -159,7 +159,7 @@ def page_summary(requests_norm: DataFrame, found: DataFrame, size: int = PAGE_SI
     reqs = answerable(requests_norm).select("query_id", "mode", "page_offset")
     totals = hit_totals(found)
     j = reqs.join(totals, "query_id", "left").withColumn("total", F.coalesce("total", F.lit(0)).cast("bigint"))
-    off = F.col("page_offset")
+    off = F.col("page_offset").cast("bigint")
     shown = off <= F.col("total")
     return j.select(
         "query_id", "mode", "page_offset", "total",
@@ -201,14 +201,14 @@ def compat_search(index: DataFrame, requests: DataFrame, size: int = PAGE_SIZE)
     Terms are lowercased whitespace pieces without punctuation trimming. Hits are groups
     of equal ``(song_name, artist_name)``, so songs sharing both merge. AND keeps groups
     whose matched-row count equals the term count. Scores sort descending with nulls
-    first, as the legacy database did; ties are broken by title and artist only to
+    first, as in the legacy search; ties are broken by title and artist only to
     make pages repeatable. The OR total counts matched index rows, the AND total groups.
     """
     r = requests.select("query_id", "query", "mode", "offset").dropDuplicates(["query_id"])
     r = r.select(
         "query_id",
         F.when(F.upper(F.col("mode")) == "OR", "or").otherwise("and").alias("mode"),
-        F.coalesce(F.col("offset"), F.lit(1)).cast("int").alias("page_offset"),
+        F.coalesce(F.col("offset"), F.lit(1)).cast("bigint").alias("page_offset"),
         compat_query_terms(F.col("query")).alias("terms"),
     ).where(F.col("page_offset") >= 1)
     t = r.select("query_id", "mode", "page_offset", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))

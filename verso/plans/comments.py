@@ -33,9 +33,9 @@ def comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "comments")
 
 
-def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current version per comment id."""
-    return cm.latest_versions(comments(spark, data_dir))
+def corpus(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One current version per comment id, with all columns or only those named."""
+    return cm.latest_versions(comments(spark, data_dir), columns=list(columns) or None)
 
 
 def comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_trimmed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current comment split into whitespace tokens trimmed of outer punctuation."""
-    c = corpus(spark, data_dir)
+    c = corpus(spark, data_dir, "id", "body")
     return c.select("id", F.posexplode(X.trimmed_pieces(F.col("body"))).alias("_p", "token")).select(
         "id", (F.col("_p") + 1).cast("int").alias("pos"), "token"
     )
@@ -178,11 +178,11 @@ def comment_trimmed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_gram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gr.gram_counts(corpus(spark, data_dir))
+    return gr.gram_counts(corpus(spark, data_dir, "id", "body"))
 
 
 def subreddit_top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gr.top_grams_per_group(corpus(spark, data_dir), "subreddit", n=2, k=10)
+    return gr.top_grams_per_group(corpus(spark, data_dir, "id", "body", "subreddit"), "subreddit", n=2, k=10)
 
 
 # --- labels -----------------------------------------------------------------------
@@ -203,7 +203,7 @@ def label_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def labeled_comment_grams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consistent hand labels joined to the cleaned grams of the comments they label."""
     lab = lb.consistent_labels(labels(spark, data_dir))
-    c = corpus(spark, data_dir).select(F.col("id").alias("Input_id"), "body")
+    c = corpus(spark, data_dir, "id", "body").select(F.col("id").alias("Input_id"), "body")
     j = lab.join(c, "Input_id")
     return gr.sanitize(j, "body", ["Input_id", *lb.LABEL_COLUMNS]).select(
         "Input_id", *lb.LABEL_COLUMNS, "unigrams", "bigrams", "trigrams"
@@ -215,12 +215,12 @@ def labeled_comment_grams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_postings_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted postings ``(id, token, count)`` of the current comments."""
-    return ix.count_postings(corpus(spark, data_dir), "id", "body")
+    return ix.count_postings(corpus(spark, data_dir, "id", "body"), "id", "body")
 
 
 def comment_postings_with_attrs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted postings of the current corpus carrying ``subreddit`` and ``link_id``."""
-    c = corpus(spark, data_dir).select("id", "body", *COMMENT_DOC_ATTRS)
+    c = corpus(spark, data_dir, "id", "body", *COMMENT_DOC_ATTRS)
     return ix.count_postings(c, "id", "body", COMMENT_DOC_ATTRS)
 
 
@@ -286,7 +286,7 @@ def approx_subreddit_distinct_authors(spark: SparkSession, data_dir: str) -> Dat
     from verso.operators import sketches as sk
 
     c = comments(spark, data_dir)
-    a = F.when(F.col("author").isNotNull() & (F.col("author") != "[deleted]"), F.col("author"))
+    a = F.when(F.col("author").isNotNull() & (F.col("author") != "[deleted]"), F.concat(F.lit("a"), F.col("author")))  # sketches skip empty strings
     return sk.approx_distinct(c.select("subreddit", a.alias("_author")), "subreddit", "_author", "est_authors")
 
 
@@ -296,12 +296,11 @@ HEAVY_SHARE = 0.001
 
 def approx_bigram_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bigrams making up at least 0.1% of all bigram uses in the cleaned corpus."""
-    from verso.operators import sketches as sk
-
-    t = gr.with_tokens(corpus(spark, data_dir).select("body"), "body")
+    t = gr.with_tokens(corpus(spark, data_dir, "body"), "body")
     uses = t.select(F.explode(X.ngram_array("_tokens", 2)).alias("gram"))
-    hh = sk.heavy_hitters(uses, "gram", HEAVY_SHARE)
-    return hh.select(F.col("item").alias("gram"), F.col("count").cast("double").alias("est_count"))
+    counts = uses.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))  # one row
+    return counts.join(F.broadcast(total), F.col("n") >= HEAVY_SHARE * F.col("total")).select("gram", F.col("n").cast("double").alias("est_count"))
 
 
 # --- stance classifier --------------------------------------------------------------
@@ -317,7 +316,7 @@ def comment_stance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from verso.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    docs = gr.ngram_arrays(corpus(spark, data_dir), "body", ["id"]).select(
+    docs = gr.ngram_arrays(corpus(spark, data_dir, "id", "body"), "body", ["id"]).select(
         "id", F.coalesce(F.flatten("grams"), F.array().cast("array<string>")).alias("grams")
     ).checkpoint(eager=True)
     lab = lb.consistent_labels(labels(spark, data_dir))
@@ -328,6 +327,8 @@ def comment_stance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             continue
         model = cl.train(labelled, label)
         parts.append(cl.score(model, docs, ["id"], label))
+    if not parts:
+        raise ValueError("no label column has a usable row to learn from")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -52,7 +52,7 @@ SELECT id, retrieved_on, regexp_replace(body, '\[([^\]]*)\]\([^)]*\)', '\1', 'g'
 """
 
 URL_REMOVAL_SQL = f"""
-SELECT id, retrieved_on, regexp_replace(body, 'https?://[^{_WS[1:-2]},;!()]+', '', 'g') AS text FROM comments
+SELECT id, retrieved_on, regexp_replace(body, 'https?://[^{_WS[1:-2]},;!()]*', '', 'g') AS text FROM comments
 """
 
 NORMALIZE_SQL = f"""

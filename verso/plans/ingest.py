@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verso.operators import grams as gr
-from verso.schemas import COMMENT_LABELS, COMMENTS, TABLES
+from verso.schemas import COMMENT_LABELS, COMMENTS, SUBMISSIONS, TABLES
 from verso.session import ensure_checkpoint_dir
 from verso.sources import store
 from verso.sources.convert import convert_once, parquet_once
@@ -76,7 +76,7 @@ def prepare_comment_corpus(spark: SparkSession, labels_csv: str, submissions_jso
     """
     out = out_dir.rstrip("/")
     convert_labels(spark, labels_csv, f"{out}/labels")
-    convert_submissions(spark, submissions_json, f"{out}/submissions")
+    convert_submissions(spark, submissions_json, f"{out}/submissions", SUBMISSIONS)
     comments = convert_comments(spark, comments_json, f"{out}/comments", f"{out}/comments_corrupt")
     with_grams = gr.ngram_arrays(comments, "body", comments.columns)
     return parquet_once(spark, lambda: with_grams, f"{out}/comments_grams")

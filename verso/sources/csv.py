@@ -28,15 +28,18 @@ def write_csv(df: DataFrame, path: str, header: bool = False, quote_all: bool =
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False,
-             strict: bool = True) -> DataFrame:
-    """Read CSV with the declared ``schema``; ``strict`` fails on any malformed row."""
+             line_end: str = "\n") -> DataFrame:
+    """Read CSV with the declared ``schema``; a malformed row fails the load.
+
+    Rows end with ``line_end``, which is never guessed: quoted fields may hold other line ends.
+    """
     return (
         spark.read.schema(schema)
         .option("sep", ",").option("quote", '"').option("escape", '"')
-        .option("header", header).option("multiLine", True)
+        .option("header", header).option("multiLine", True).option("lineSep", line_end)
         .option("nullValue", _NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST" if strict else "DROPMALFORMED")
+        .option("mode", "FAILFAST")
         .option("enforceSchema", True)
         .csv(path)
     )
@@ -45,4 +48,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
 def read_csv_strings(spark: SparkSession, path: str, names: list[str], header: bool = False) -> DataFrame:
     """Read CSV with every field as a string (for type checks before a typed load)."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return read_csv(spark, path, schema, header=header, strict=True)
+    return read_csv(spark, path, schema, header=header)

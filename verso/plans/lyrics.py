@@ -164,6 +164,12 @@ def search_query(spark: SparkSession, data_dir: str, query: str, mode: str = "an
     )
 
 
+def lyrics_search_single(spark: SparkSession, data_dir: str, query: str = "Love, the LOVE!", mode: str = "and",
+                         offset: int = 1) -> DataFrame:
+    """One ad-hoc search against the stored index, by default a query that tries its term rules."""
+    return search_query(spark, data_dir, query, mode, offset)
+
+
 def _scores(spark: SparkSession, data_dir: str):
     reqs = sr.normalize_requests(requests(spark, data_dir))
     terms = sr.request_terms(sr.answerable(reqs))

@@ -216,3 +216,11 @@ def test_hidden_words_are_restored():
     assert [restore(w) for w in ("m0r0n", "looooser", "s c u m", "tr4$h", "c.l.o.w.n")] == ["moron", "loser", "scum", "trash", "clown"]
     start, end, _ = toxicity.hidden(*toxicity.text_bytes(pa.array(["a m0r0n b", "see s c u m now", None])))
     assert len(start) == 2
+
+
+def test_common_values_of_two_sides_match_set_intersections():
+    rng = np.random.default_rng(3)
+    shared = np.arange(400, dtype=np.uint64)  # in most sets, so counted by matrix products; the others are rare
+    sides = [[np.union1d(rng.choice(shared, 300, replace=False), rng.integers(1000, 9000, n, dtype=np.uint64)) for n in sizes] for sizes in ([50] * 30, [0, 900] * 20)]
+    expected = [[len(np.intersect1d(a, b)) for b in sides[1]] for a in sides[0]]
+    assert neardup.shared_counts(*sides).tolist() == expected

@@ -13,9 +13,10 @@ All that follows keeps groups of copies from growing into all their pairs:
 2. Under each key all meet one hub, the text with most company. Pairs whose signatures are
    near enough are confirmed on the full sets, and links join texts into components. The
    original of a group of copies is its hub, so this settles most groups with a link a text.
-3. Under keys where different components are left, all pairs across them are compared by
-   signature, in blocks of bounded size and each pair under the first key that it shares,
-   and confirmed in the same way. No link is lost.
+3. Where a hub's keys hold different components, the texts outside its main one are compared
+   with all texts of the hub, on their full sets and in blocks of bounded size. A block counts
+   what its sets have in common by matrix products and passes on only how its texts hang
+   together, so texts that are nearly similar enough cost no rows. No link is lost.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ PERCENT = 80  # least similarity of a link
 PARTS, PART = 16, 5
 VALUES = PARTS * PART
 DISTANCE = 2 * PARTS - 1  # the most for which a part with one difference at most is certain
-BLOCK = 1000  # texts on each side of a comparison
+BLOCK = 300_000  # shingles on each side of a comparison, but for a single longer text
+COLUMNS = 4096
+SPARSE = 100  # a matrix column costs about as much as this share of its pairs
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -104,8 +107,8 @@ def part_keys(values: np.ndarray) -> np.ndarray:
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         key = part_keys(_values(batch.column("signature")))
-        yield pa.RecordBatch.from_arrays([pa.array(key.ravel()), batch.column("id").take(pa.array(np.repeat(np.arange(len(key)), VALUES))),
-                                          pa.array(np.tile(np.arange(VALUES, dtype=np.int16), len(key)))], names=["key", "id", "slot"])
+        yield pa.RecordBatch.from_arrays([pa.array(key.ravel()), batch.column("id").take(pa.array(np.repeat(np.arange(len(key)), VALUES)))],
+                                         names=["key", "id"])
 
 
 @F.arrow_udf(IntegerType())
@@ -145,40 +148,80 @@ def _sides(data: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tuple(data.filter(pa.compute.equal(data["side"], s)) for s in (0, 1))
 
 
-def _pairs(a: np.ndarray, b: np.ndarray) -> pa.Table:
-    return pa.table({"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64())})
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each sorted set on the left has in common with each on the right.
 
+    Values in few sets are counted pair by pair, the others as products of 0/1 matrices.
+    """
+    shape = len(left), len(right)
+    values = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    sides = []
+    for sets in (left, right):
+        row, value = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
+        at = np.searchsorted(values, value)
+        found = at < len(values)
+        found[found] = values[at[found]] == value[found]
+        order = np.argsort(at[found], kind="stable")
+        row, at = row[found][order], at[found][order]
+        sides.append((row, at, np.bincount(at, minlength=len(values))))
+    (a, a_at, a_n), (b, b_at, b_n) = sides
+    dense = a_n * b_n > shape[0] * shape[1] // SPARSE
+
+    few = ~dense[a_at]
+    times = b_n[a_at[few]]
+    place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat((np.cumsum(b_n) - b_n)[a_at[few]], times)
+    counts = np.bincount(np.repeat(a[few], times) * shape[1] + b[place], minlength=shape[0] * shape[1]).reshape(shape)
+
+    column = np.cumsum(dense) - 1
+    for start in range(0, int(dense.sum()), COLUMNS):
+        ones = []
+        for (row, at, _), height in zip(sides, shape, strict=True):
+            here = dense[at] & (column[at] >= start) & (column[at] < start + COLUMNS)
+            matrix = np.zeros((height, COLUMNS), dtype=np.float32)
+            matrix[row[here], column[at[here]] - start] = 1
+            ones.append(matrix)
+        counts += (ones[0] @ ones[1].T).astype(np.int64)
+    return counts
+
+
+def _links(percent: int):
+    """Links between the two sides of a block, each text with the least id that it reaches there."""
+
+    def run(data: pa.Table) -> pa.Table:
+        left, right = _sides(data)
+        if not len(left) or not len(right):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        sets = [[np.frombuffer(x, dtype=np.uint64) for x in t["set"].to_pylist()] for t in (left, right)]
+        common = shared_counts(*sets)
+        size = np.add.outer(*([len(x) for x in s] for s in sets))
+        linked = 100 * common >= percent * (size - common)
+        ids, others = (t["id"].to_numpy() for t in (left, right))
+        a, b, most = ids.copy(), others.copy(), np.iinfo(np.int64).max
+        while True:
+            to_a = np.minimum(a, np.where(linked, b, most).min(1))
+            to_b = np.minimum(b, np.where(linked, to_a[:, None], most).min(0))
+            if (to_a == a).all() and (to_b == b).all():
+                break
+            a, b = to_a, to_b
+        one, other = np.concatenate([ids, others]), np.concatenate([a, b])
+        new = one != other
+        return pa.table({"a": pa.array(other[new]), "b": pa.array(one[new])})
 
-def _across(data: pa.Table) -> pa.Table:
-    """Pairs from two sides of a block with near signatures, other components.
+    return run
 
-    A pair is named only under the first of the keys that its signatures share.
-    """
-    left, right = _sides(data)
-    a, b = (_values(t["signature"]) for t in (left, right))
-    (ids, other_ids), (comps, other_comps) = ([t[c].to_numpy() for t in (left, right)] for c in ("id", "component"))
-    slot = data["slot"][0].as_py()
-    out = [(ids[:0], ids[:0])]
-    for i in range(len(a)):
-        rows = np.flatnonzero(other_comps != comps[i])
-        same = b[rows] == a[i]
-        near = same.sum(1) >= VALUES - DISTANCE
-        rows, same = rows[near], same[near].reshape(-1, PARTS, PART)
-        part = (same.sum(2) >= PART - 1).argmax(1)
-        without = (~same[np.arange(len(rows)), part]).argmax(1)
-        first = part * PART + without == slot
-        out.append((np.full(first.sum(), ids[i]), other_ids[rows[first]]))
-    return _pairs(*(np.concatenate(x) for x in zip(*out, strict=True)))
-
-
-def _blocked(rows: DataFrame, group: str, *columns: str) -> DataFrame:
-    """Each pair of blocks of a group's rows (id, size of the group), as two sides."""
-    dealt = rows.withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn("mine", F.pmod(F.xxhash64("id"), "blocks"))
-    every = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    sides = F.explode(F.array(
-        F.struct(F.col("mine").alias("i"), F.col("other").alias("j"), F.lit(0).alias("side")),
-        F.struct(F.col("other").alias("i"), F.col("mine").alias("j"), F.lit(1).alias("side"))))
-    return every.select(group, "id", "component", *columns, sides.alias("s")).select(group, "id", "component", *columns, "s.*").where("i <= j")
+
+def _blocked(rows: DataFrame) -> DataFrame:
+    """Rows (hub, id, component, n, set) dealt into blocks: texts outside the hub's main component against all."""
+    parts = rows.groupBy("hub", "component").agg(F.sum("n").alias("w"))
+    main = parts.groupBy("hub").agg(F.max(F.struct("w", "component")).alias("m"), F.sum("w").alias("w")).select(
+        F.col("hub").alias("of"), F.col("m.component").alias("main"),
+        F.ceil((F.col("w") - F.col("m.w")) / BLOCK).alias("outer"), F.ceil(F.col("w") / BLOCK).alias("all")).where("outer > 0")
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    outer = F.transform(upto("all"), lambda j: F.struct(place("outer").alias("i"), j.alias("j"), F.lit(0).alias("side")))
+    every = F.transform(upto("outer"), lambda i: F.struct(i.alias("i"), place("all").alias("j"), F.lit(1).alias("side")))
+    sides = F.when(F.col("component") == F.col("main"), every).otherwise(F.concat(outer, every))
+    return rows.join(main, F.col("hub") == F.col("of")).select("hub", "id", "set", F.explode(sides).alias("s")).select("hub", "id", "set", "s.*")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -201,12 +244,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     signatures = sets.select("id", "signature")
 
     # Under each key with company: who is there, how many, and the one with most company.
-    keyed = signatures.mapInArrow(_keys, "key long, id long, slot short")
+    keyed = signatures.mapInArrow(_keys, "key long, id long")
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select(F.col("key").alias("of"), "size")
-    shared = keep(keyed.join(sizes, F.col("key") == F.col("of")).select("key", "id", "slot", "size"), "keys")
+    shared = keep(keyed.join(sizes, F.col("key") == F.col("of")).select("key", "id", "size"), "keys")
     company = shared.groupBy("id").agg(F.sum("size").alias("company")).select(F.col("id").alias("of"), "company")
-    hubs = shared.join(company, F.col("id") == F.col("of")).groupBy("key").agg(F.max(F.struct("company", "id")).alias("m")).select(F.col("key").alias("of"), "m")
-    stars = shared.join(hubs, F.col("key") == F.col("of")).select("id", F.col("m.id").alias("hub")).where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    hubs = keep(shared.join(company, F.col("id") == F.col("of")).groupBy("key").agg(F.max(F.struct("company", "id")).alias("m")).select(F.col("key").alias("of"), F.col("m.id").alias("hub")), "hubs")
+    stars = shared.join(hubs, F.col("key") == F.col("of")).select("id", "hub").where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     side = lambda df, name, value: df.select(F.col("id").alias(f"{name}_id"), *(F.col(v).alias(f"{name}_{v}") for v in value))
 
     def near(pairs: DataFrame) -> DataFrame:
@@ -229,21 +272,19 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         known = found.select(F.col("id").alias("of"), "component")
         return rows.join(known, F.col("id") == F.col("of"), "left").select(*rows.columns, F.coalesce("component", "id").alias("component"))
 
-    def apart(rows: DataFrame, group: str) -> DataFrame:
-        """The rows of groups with different components, with the group's size."""
-        mixed = rows.groupBy(group).agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size")).where("x <> y").select(F.col(group).alias("of"), "size")
-        return rows.join(mixed, F.col(group) == F.col("of")).drop("of")
-
-    stars = keep(stars, "stars")
     links = confirmed(keep(near(stars), "pairs"))
     found = components(links)
 
     # A key with two texts needs no more: one of them was the hub.
-    left = apart(with_component(shared.where("size > 2").select("key", "id", "slot")), "key")
-    signed = left.join(signatures.select(F.col("id").alias("of"), "signature"), F.col("id") == F.col("of"))
-    more = keep(_blocked(signed, "key", "signature", "slot").groupBy("key", "i", "j").applyInArrow(_across, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        found = components(links.union(confirmed(more)))
+    left = with_component(shared.where("size > 2").select("key", "id"))
+    mixed = left.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
+    around = left.join(mixed.join(hubs, F.col("key") == F.col("of")).drop("of"), "key").select("hub", "id", "component").distinct()
+    around = keep(around.join(sets.select(F.col("id").alias("of"), "n"), F.col("id") == F.col("of")).drop("of"), "around")
+    if not around.isEmpty():
+        full = full_sets(around.select("id").distinct())
+        with_set = around.join(full.select(F.col("id").alias("of"), "set"), F.col("id") == F.col("of")).drop("of")
+        more = _blocked(with_set).groupBy("hub", "i", "j").applyInArrow(_links(percent), "a long, b long").distinct()
+        found = components(links.union(keep(more, "links")))
 
     groups = sets.join(found.select(F.col("id").alias("of"), "component"), F.col("id") == F.col("of"), "left").select("d0", "d1", "least", F.coalesce("component", "id").alias("component"))
     named = groups.groupBy("component").agg(F.min("least").alias("component_id"))

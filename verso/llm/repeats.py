@@ -9,9 +9,9 @@ Texts arrive in batches. A batch's suffixes are merge-scanned against each level
 for shared anchors, then become a level themselves; two levels of equal size merge into one
 of twice the size, so there are never more than the logarithm of the number of batches.
 
-Shared anchors are then judged exactly, on the whole strings around them, in three steps that
-each pass on only what is still open: all strings of an anchor at once, blocks of sixteen,
-single strings.
+Shared anchors are then judged exactly, on the whole strings around them, in three steps: all
+strings of an anchor at once, blocks of sixteen, single strings. Each step settles what occurs
+twice as a whole, and passes on only one of each different kind where kinds may overlap.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from verso.llm.bitmap import bitmap, contains
 from verso.llm.tables import keep, table
-from verso.llm.textbytes import Spans, slices, text_bytes
+from verso.llm.textbytes import Spans, mix, slices, text_bytes
 
 LENGTH = 400
 ANCHOR = 64
@@ -97,66 +97,64 @@ class SuffixFamily:
         return shared
 
 
-def _whole(length: int, wanted):
-    """Runs of strings at wanted anchors, each with a hash of all its bytes."""
+def _place(ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A hash of a place in a text."""
+    return mix(ids.view(np.uint64) ^ mix(start.astype(np.uint64) + np.uint64(1)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            spans, offsets, text, anchor, first, last = anchored(batch.column("text"), length)
-            key = spans.hash(anchor, anchor + ANCHOR)
-            hit = contains(wanted.value, key)
-            text, key, first, last = text[hit], key[hit], first[hit], last[hit]
-            whole = spans.hash(first, last + length)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(text)), pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(first - offsets[text]), pa.array(last - offsets[text])],
-                names=["id", "suffix", "whole", "first", "last"])
 
-    return run
-
-
-def _parts(length: int, wanted, cores=None):
-    """Parts of the runs at wanted anchors.
+def _strings(length: int, anchors, runs=None, blocks=None):
+    """Strings around wanted anchors.
 
-    Without ``cores``: blocks of starts, told by the bytes common to all their strings. With
-    them: the single strings of the blocks whose core is among them.
+    ``part`` is what strings must share to be equal, ``whole`` a hash of all their bytes, ``first``
+    and ``last`` are their starts. With ``anchors`` alone, a row is a run of strings with one
+    anchor; with ``runs``, a block of starts in a wanted run; with ``blocks`` too, a single string.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
+            ids = batch.column("id").to_numpy()
             spans, offsets, text, anchor, first, last = anchored(batch.column("text"), length)
-            hit = contains(wanted.value, spans.hash(anchor, anchor + ANCHOR))
-            text, anchor, first, last = text[hit], anchor[hit], first[hit], last[hit]
+            part = spans.hash(anchor, anchor + ANCHOR)
+            hit = contains(anchors.value, part)
+            if runs is not None:
+                hit &= contains(runs.value, _place(ids[text], first - offsets[text]))
+            text, anchor, first, last, part = (x[hit] for x in (text, anchor, first, last, part))
+            if runs is not None:
+                near, far = (anchor - last) // STEP, (anchor - first) // STEP  # blocks by distance from the anchor
+                n = far - near + 1
+                of = np.repeat(np.arange(len(n)), n)
+                a = anchor[of] - (np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n) + near[of]) * STEP
+                text, first, last = text[of], np.maximum(first[of], a - STEP + 1), np.minimum(last[of], a)
+                part = spans.hash(np.maximum(a, 0), np.minimum(a - STEP + 1 + length, len(spans)))  # the bytes in all strings of a block
             whole = spans.hash(first, last + length)
-            near, far = (anchor - last) // STEP, (anchor - first) // STEP  # blocks by distance from the anchor
-            n = far - near + 1
-            of = np.repeat(np.arange(len(n)), n)
-            block = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n) + near[of]
-            a = anchor[of] - block * STEP  # the last start of a block, which may lie outside the run
-            b = a - STEP + 1 + length
-            core = spans.hash(np.maximum(a, 0), np.minimum(b, len(spans)))
-            if cores is not None:
-                open_ = contains(cores.value, core)
-                of, a = of[open_], a[open_]
-                start = (a[:, None] - np.arange(STEP)).ravel()
-                of = np.repeat(of, STEP)
-                inside = (start >= first[of]) & (start <= last[of])
-                of, start = of[inside], start[inside]
-                core = spans.hash(start, start + length)
-            else:
-                start = a
+            if blocks is not None:
+                hit = contains(blocks.value, _place(ids[text], first - offsets[text]))
+                n = (last - first + 1)[hit]
+                text, whole = np.repeat(text[hit], n), np.repeat(whole[hit], n)
+                first = last = np.repeat(first[hit], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                part = spans.hash(first, first + length)
+            first, last = first - offsets[text], last - offsets[text]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(text[of])), pa.array(core.view(np.int64)), pa.array(whole[of].view(np.int64)), pa.array(start - offsets[text[of]])],
-                names=["id", "part", "whole", "start"])
+                [pa.array(ids[text]), *(pa.array(x.view(np.int64)) for x in (_place(ids[text], first), part, whole, first, last))],
+                names=["id", "place", "part", "whole", "first", "last"])
 
     return run
 
 
-_PARTS = "id long, part long, whole long, start long"
+_STRINGS = "id long, place long, part long, whole long, first long, last long"
+
+
+def _twice(strings: DataFrame) -> DataFrame:
+    """Rows that occur elsewhere as a whole."""
+    twice = strings.groupBy("whole").count().where("count > 1").select(F.col("whole").alias("of"))
+    return strings.join(twice, F.col("whole") == F.col("of")).select("id", "first", "last")
 
 
-def _in_several(parts: DataFrame) -> DataFrame:
-    """Parts that occur in different runs."""
-    return parts.groupBy("part").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a <> b").select(F.col("part").alias("of"))
+def _open(strings: DataFrame) -> DataFrame:
+    """One place of each different whole, where several share a part."""
+    kinds = strings.groupBy("part", "whole").agg(F.min("place").alias("place"))
+    several = kinds.groupBy("part").count().where("count > 1").select(F.col("part").alias("of"))
+    return kinds.join(several, F.col("part") == F.col("of")).select("place")
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES) -> DataFrame:
@@ -170,16 +168,15 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, batches: int = BATCH
         found = family.add(docs.where(F.pmod("id", F.lit(batches)) == i))
         shared = found if shared is None else shared.union(found)
     anchors = broadcast(bitmap(shared.distinct(), "suffix"))
-    runs = keep(docs.mapInArrow(_whole(length, anchors), "id long, suffix long, whole long, first long, last long"), "runs")
-    twice = runs.groupBy("whole").count().where("count > 1").select(F.col("whole").alias("of"))
-    settled = runs.join(twice, F.col("whole") == F.col("of")).select("id", "first", "last")
-
-    several = runs.groupBy("suffix").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a <> b").select("suffix")
-    open_ = broadcast(bitmap(several, "suffix"))
-    cores = broadcast(bitmap(_in_several(docs.mapInArrow(_parts(length, open_), _PARTS)), "of"))
-    strings = keep(docs.mapInArrow(_parts(length, open_, cores), _PARTS).distinct(), "strings")
-    single = strings.join(_in_several(strings), F.col("part") == F.col("of")).select("id", F.col("start").alias("first"), F.col("start").alias("last"))
-    return settled.union(single)
+    runs = keep(docs.mapInArrow(_strings(length, anchors), _STRINGS), "runs")
+    open_runs = broadcast(bitmap(_open(runs), "place"))
+    blocks = keep(docs.mapInArrow(_strings(length, anchors, open_runs), _STRINGS).distinct(), "blocks")
+    open_blocks = broadcast(bitmap(_open(blocks), "place"))
+    strings = docs.mapInArrow(_strings(length, anchors, open_runs, open_blocks), _STRINGS).select("id", "part", "whole", "first").distinct()
+    strings = keep(strings, "strings")
+    several = strings.groupBy("part").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a <> b").select(F.col("part").alias("of"))
+    single = strings.join(several, F.col("part") == F.col("of")).select("id", "first", F.col("first").alias("last"))
+    return _twice(runs).union(_twice(blocks)).union(single)
 
 
 def _cut(length: int):

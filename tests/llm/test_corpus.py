@@ -190,6 +190,17 @@ def test_license_notices(spark, nothing):
     assert [r.n_words for r in got] == [8, 8, 6, 0, 0, 2, 2] and licenses.scan(nothing).count() == 0
 
 
+def test_license_notices_need_no_other_hint(spark):
+    notices = {
+        "Released under CC0 1.0": "cc0-1.0", "Distributed under BSD 3-Clause": "bsd-3-clause", "WTFPL version 2": "wtfpl", "CeCILL 2.1": "cecill-2.1",
+        "proprietary and confidential": "proprietary", "all\nrights reserved": "proprietary", "in the public\ndomain": "public-domain",
+        "Creative\nCommons Attribution 4.0": "cc-by-4.0", "the Expat License": "mit", "X11 licence": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    }
+    got = licenses.scan(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [{n.label for n in r.notices} for r in got] == [{label} for label in notices.values()]
+
+
 def test_held_out_languages_and_toxicity(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "lang").where("lang IS NOT NULL")

@@ -1,8 +1,7 @@
 """Find licence notices in texts with an ordered table of signature rules.
 
 A rule is a regular expression over a text's words, a keyword that every match holds, a label
-and a priority. Only texts with a word that hints at a licence are looked at, and of the rules only
-those whose keyword the text has. A detection inside another one of higher priority, or of the
+and a priority. Rules are grouped by keyword, and a text meets those whose keyword its words have. A detection inside another one of higher priority, or of the
 same priority and longer, is dropped: ``gnu general public license version 3`` is one
 notice, not also one of an unknown version.
 
@@ -30,36 +29,33 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# A text without any of these has no notice.
-HINTS = ["licen", "copyright", "copyleft", "gpl", "creative commons", "public domain", "rights reserved", "unlicense", rf"cc{BETWEEN}(?:by|0)"]
-
 # Licences with versions: label, keyword, pattern of the name, versions.
 VERSIONED = [
     ("agpl", "affero", "gnu affero general public licen[cs]e", "1.0 3.0"),
     ("agpl", "agpl", "(?:gnu )?agpl", "1.0 3.0"),
-    ("lgpl", "lesser", "gnu lesser general public licen[cs]e", "2.0 2.1 3.0"),
-    ("lgpl", "library", "gnu library general public licen[cs]e", "2.0"),
+    ("lgpl", "lesser general", "gnu lesser general public licen[cs]e", "2.0 2.1 3.0"),
+    ("lgpl", "library general", "gnu library general public licen[cs]e", "2.0"),
     ("lgpl", "lgpl", "(?:gnu )?lgpl", "2.0 2.1 3.0"),
     ("gpl", "general public", "(?:gnu )?general public licen[cs]e", "1.0 2.0 3.0"),
     ("gpl", "gpl", "(?:gnu )?gpl", "1.0 2.0 3.0"),
-    ("gfdl", "documentation", "gnu free documentation licen[cs]e", "1.1 1.2 1.3"),
-    ("apache", "apache", "apache (?:software )?licen[cs]e", "1.0 1.1 2.0"),
+    ("gfdl", "free documentation", "gnu free documentation licen[cs]e", "1.1 1.2 1.3"),
+    ("apache", "apache ", "apache (?:software )?licen[cs]e", "1.0 1.1 2.0"),
     ("mpl", "mozilla", "mozilla public licen[cs]e", "1.0 1.1 2.0"),
     ("epl", "eclipse", "eclipse public licen[cs]e", "1.0 2.0"),
-    ("eupl", "european", "european union public licen[cs]e", "1.0 1.1 1.2"),
-    ("cddl", "distribution", "common development and distribution licen[cs]e", "1.0 1.1"),
+    ("eupl", "european union public", "european union public licen[cs]e", "1.0 1.1 1.2"),
+    ("cddl", "development and distribution", "common development and distribution licen[cs]e", "1.0 1.1"),
     ("osl", "open software", "open software licen[cs]e", "1.0 2.0 2.1 3.0"),
-    ("afl", "academic", "academic free licen[cs]e", "1.1 1.2 2.0 2.1 3.0"),
-    ("artistic", "artistic", "artistic licen[cs]e", "1.0 2.0"),
-    ("bsl", "boost", "boost software licen[cs]e", "1.0"),
-    ("ofl", "font", "(?:sil )?open font licen[cs]e", "1.0 1.1"),
-    ("odbl", "database", "open database licen[cs]e", "1.0"),
+    ("afl", "academic free", "academic free licen[cs]e", "1.1 1.2 2.0 2.1 3.0"),
+    ("artistic", "artistic licen", "artistic licen[cs]e", "1.0 2.0"),
+    ("bsl", "boost software", "boost software licen[cs]e", "1.0"),
+    ("ofl", "open font", "(?:sil )?open font licen[cs]e", "1.0 1.1"),
+    ("odbl", "open database", "open database licen[cs]e", "1.0"),
     ("cecill", "cecill", "cecill(?: free software)?(?: licen[cs]e)?", "1.0 1.1 2.0 2.1"),
     ("lppl", "latex", "latex project public licen[cs]e", "1.0 1.1 1.2 1.3"),
     ("zpl", "zope", "zope public licen[cs]e", "1.1 2.0 2.1"),
-    ("php", "php", "php licen[cs]e", "3.0 3.01"),
+    ("php", "php licen", "php licen[cs]e", "3.0 3.01"),
     ("cc0", "cc0", "cc0", "1.0"),
-    *((f"cc-{kind.replace(' ', '-')}", "cc", f"cc {kind}", "1.0 2.0 2.5 3.0 4.0") for kind in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")),
+    *((f"cc-{kind.replace(' ', '-')}", "cc by", f"cc {kind}", "1.0 2.0 2.5 3.0 4.0") for kind in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")),
     *((f"cc-{label}", "creative commons", f"creative commons {name}(?: international)?(?: licen[cs]e)?", "1.0 2.0 2.5 3.0 4.0") for label, name in (
         ("by", "attribution"), ("by-sa", "attribution share ?alike"), ("by-nd", "attribution no ?deriv(?:ative)?s?"), ("by-nc", "attribution non ?commercial"),
         ("by-nc-sa", "attribution non ?commercial share ?alike"), ("by-nc-nd", "attribution non ?commercial no ?deriv(?:ative)?s?"))),
@@ -67,20 +63,20 @@ VERSIONED = [
 
 # Notices without a version: label, keyword, pattern.
 PLAIN = [
-    ("mit", "mit", "(?:the )?(?:mit|expat|x11) licen[cs]e"),
-    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("bsd", "bsd", "(?:new |modified |simplified |original )?bsd licen[cs]e"),
-    ("bsd-2-clause", "clause", "(?:bsd 2|2|two) clause(?: bsd)?(?: licen[cs]e)?"),
-    ("bsd-3-clause", "clause", "(?:bsd 3|3|three) clause(?: bsd)?(?: licen[cs]e)?"),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("isc", "isc", "isc licen[cs]e"),
-    ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose"),
+    *(("mit", f"{name} licen", f"(?:the )?{name} licen[cs]e") for name in ("mit", "expat", "x11")),
+    ("mit", "permission is hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("bsd", "bsd licen", "(?:new |modified |simplified |original )?bsd licen[cs]e"),
+    ("bsd-2-clause", " clause", "(?:bsd 2|2|two) clause(?: bsd)?(?: licen[cs]e)?"),
+    ("bsd-3-clause", " clause", "(?:bsd 3|3|three) clause(?: bsd)?(?: licen[cs]e)?"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("isc", "isc licen", "isc licen[cs]e"),
+    ("isc", "permission to use", "permission to use copy modify and or distribute this software for any purpose"),
     ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("unlicense", "unlicense", "(?:the )?unlicense"),
     ("public-domain", "public domain", "(?:in|into|to) the public domain"),
     ("proprietary", "rights reserved", "all rights reserved"),
-    ("proprietary", "confidential", "proprietary and confidential"),
+    ("proprietary", "and confidential", "proprietary and confidential"),
     ("gpl-or-later", "later version", "(?:gnu )?general public licen[cs]e as published by the free software foundation either version [0-9]+ of the licen[cs]e or at your option any later version"),
 ]
 
@@ -126,17 +122,22 @@ def scan(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words. Each row gets a result, also with a null or repeated
     id. Other columns are ignored.
     """
-    hinted = F.col("text").rlike("(?i)" + "|".join(HINTS))
     line = F.concat(F.trim(F.regexp_replace(F.translate("text", UPPER, LOWER), BETWEEN, " ")), F.lit(" "))
     count = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    texts = docs.select("doc_id", count.alias("n_words"), F.when(hinted, line).alias("line"))
-    kind = "array<struct<keyword:string,pattern:string,label:string,priority:int>>"
-    names = ("keyword", "pattern", "label", "priority")
-    listed = lambda rows: F.from_json(F.lit(json.dumps([dict(zip(names, r, strict=True)) for r in rows])), kind)  # one literal in the plan
+    texts = docs.select("doc_id", count.alias("n_words"), line.alias("line"))
+    kind = "array<struct<keyword:string,rules:array<struct<pattern:string,label:string,priority:int>>>>"
+    names = ("pattern", "label", "priority")
+
+    def listed(rows: list[tuple[str, str, str, int]]) -> Column:
+        groups: dict[str, list[dict]] = {}
+        for keyword, *rule in rows:
+            groups.setdefault(keyword, []).append(dict(zip(names, rule, strict=True)))
+        return F.from_json(F.lit(json.dumps([{"keyword": k, "rules": g} for k, g in groups.items()])), kind)  # one literal in the plan
+
     fixed = listed([(p, f"(?<![^ ]){p} ", label, 1) for p, label in PHRASES.items()])
 
     def found(table: Column) -> Column:
-        rules_here = F.filter(table, lambda r: F.contains(F.col("line"), r["keyword"]))
+        rules_here = F.flatten(F.transform(F.filter(table, lambda g: F.contains(F.col("line"), g["keyword"])), lambda g: g["rules"]))
         each = F.transform(rules_here, lambda r: F.transform(places(F.col("line"), r["pattern"]), lambda p: F.struct(
             r["label"].alias("label"), r["priority"].alias("priority"), p["first"].alias("first"), p["n"].alias("n"))))
         return F.coalesce(F.flatten(each), F.array().cast("array<struct<label:string,priority:int,first:int,n:int>>"))

@@ -217,6 +217,11 @@ def test_texts_without_letters_have_no_language(docs, nothing):
     assert language.fit(nothing) is None
 
 
+def test_texts_with_letters_stay_if_no_language_is_given(docs, rows):
+    got = language.known_language(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert ordered(got.select("doc_id", "text").collect()) == ordered(r for r in rows if any(c.isalpha() for c in r[1] or ""))
+
+
 def test_hidden_words_are_restored():
     triples = np.zeros((28,) * 3)
     for word in ["moron", "loser", "scum", "clown", "trash"] * 20:  # insults stand for what filters look for

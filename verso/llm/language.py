@@ -128,6 +128,10 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
     return learn(x, np.array(found["lang"].to_pylist(), dtype=object))
 
 
+def _has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predicted(text: Column, model: Model | None) -> Column:
     """A struct (lang, score) for each text: ``und`` and 0 if it is null or has no letter, or nothing was learned."""
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
@@ -141,7 +145,7 @@ def predicted(text: Column, model: Model | None) -> Column:
             names = [x for lang, _ in found for x in lang]
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([[0.0][:0], *(s for _, s in found)]), pa.float64())], names=["lang", "score"])
 
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), identify(text)).otherwise(nothing)
+    return F.when(_has_letter(text), identify(text)).otherwise(nothing)
 
 
 def _held_out() -> Column:
@@ -164,7 +168,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in some language: those without a letter go.
 
-    Learned from the ``lang`` column of the rows themselves; all columns stay as they are.
+    Learned from the ``lang`` column of the rows themselves; if it teaches nothing, the letters
+    alone decide. All columns stay as they are.
     """
     model = fit(docs.select("doc_id", "text", "lang"))
+    if model is None:
+        return docs.where(_has_letter(F.col("text")))
     return docs.where(predicted(F.col("text"), model)["lang"] != UNKNOWN)

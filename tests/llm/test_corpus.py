@@ -133,6 +133,16 @@ def test_packing_round_trip(docs, rows, nothing):
     assert packing.pack(nothing, path).count() == 0
 
 
+def test_added_tokens_are_single_ids(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    text = "one  <|endoftext|>\n\n two<|endoftext|><|endoftext|> "
+    ids = np.array([*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, packing.END], dtype="<u4")
+    got = packing.pack(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string"), path).collect()
+    assert [(r.doc_tokens, r.ids_crc32) for r in got] == [(len(ids), zlib.crc32(ids.tobytes()))]
+
+
 def test_quanta_are_served_once_and_in_turn_beyond_64_bits():
     for lengths in (np.array([1000, 37, 0, 5]), np.array([7 * 10**12 + 5, 3 * 10**12])):
         n = -(-lengths // 16)

@@ -19,7 +19,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,26 +45,27 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 def encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` file, with the same ids from a faster encoder.
 
+    The file's added tokens are special ones here: where a text holds one, it is a single id.
     The file writes bytes as printable characters: those that are printable in Latin-1 as
     themselves, the others from U+0100 on.
     """
     with open(path, encoding="utf-8") as f:
-        model = json.load(f)["model"]
+        file = json.load(f)
+    model, added = file["model"], {t["content"]: t["id"] for t in file["added_tokens"]}
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte = {chr(b): b for b in plain}
     byte |= {chr(0x100 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
     ranks = {bytes(byte[c] for c in t): i for t, i in model["vocab"].items() if all(c in byte for c in t)}
-    special = {t: i for t, i in model["vocab"].items() if i == len(model["vocab"]) - 1 and t.startswith("<|")}
-    for t in special:
+    for t in added:
         ranks.pop(t.encode(), None)
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def _tokenize(path: str):
     """Each document's ids, and where it starts among this task's documents of its source."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, used = encoding(path).encode_ordinary, TaskContext.get().partitionId(), {}
+        encode, part, used = partial(encoding(path).encode, allowed_special="all"), TaskContext.get().partitionId(), {}
         for batch in slices(batches, "text"):
             ids, starts, lengths = [], [], []
             keys = batch.column("queue").to_pylist()

@@ -175,6 +175,12 @@ def test_recurring_lines(spark, nothing):
     assert lines.without_recurring_lines(nothing).count() == 0
 
 
+def test_short_lines_recur_across_documents(spark):
+    texts = ["All rights reserved.\none", "two\nall rights reserved.", "all rights  reserved.\nthree\nfour\nfour\nfour", "page 1\nfour", "page 2", "page 3"]
+    got = lines.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "two", "three\nfour\nfour\nfour", *texts[3:]]
+
+
 def test_nearest_match_all_pairs(spark):
     r = np.random.default_rng(1)
     x = r.standard_normal((600, 24))

@@ -181,6 +181,13 @@ def test_short_lines_recur_across_documents(spark):
     assert [r.text for r in got] == [texts[0], "two", "three\nfour\nfour\nfour", *texts[3:]]
 
 
+def test_lines_of_figures_recur_only_as_they_are(spark):
+    long = " ".join(str(i) for i in range(20))
+    texts = ["1 2 3 4 5\nrain 7 8 9\n" + long, "1 2 3 4 6\nrain 7 8 10\n" + long + "0", "own\n1 2 3 4 5\n" + long, "page 3 of 10", "page 4 of 10\nown"]
+    got = lines.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [*texts[:2], "own", texts[3], "own"]
+
+
 def test_nearest_match_all_pairs(spark):
     r = np.random.default_rng(1)
     x = r.standard_normal((600, 24))

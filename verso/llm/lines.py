@@ -4,8 +4,9 @@ Lines are sorted into a template tree of fixed depth: by their number of words,
 leading words. In a leaf, a line's other words are cut into three stretches, and each of its
 templates leaves one of them open as a variable field; words with digits are open anywhere. So
 two lines share a template if they differ in a name, a date or a number, and a template is
-one hash, counted by an aggregate however many lines a leaf has. Short lines have no open
-words, and as they also recur by chance, it takes three rows for them to count as recurring.
+one hash, counted by an aggregate however many lines a leaf has. A template needs fixed words
+for at least half of the line; a line with fewer, such as a table row of figures, recurs only
+if all its words do. Short lines have no open words either, and as they also recur by chance, it takes three rows for them to count as recurring.
 
 The first document with a template keeps its line, so no content is lost.
 """
@@ -45,7 +46,9 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     h = Spans(LOWER[data]).hash(start, end)
     exact = Sums(h)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    h[digits[end] > digits[start]] = 1
+    number = digits[end] > digits[start]
+    h[number] = 1
+    numbers = np.concatenate([[0], np.cumsum(number)])
     breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
     line = breaks[start] - breaks[offsets[text]]
     first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (line[1:] != line[:-1])]))
@@ -55,7 +58,7 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     brief, brief_key = first[short], own[short]
     new = np.zeros(len(brief), dtype=np.int64)
     new[np.unique(mix(text[brief].astype(np.uint64)) ^ brief_key, return_index=True)[1]] = 1
-    first, n = first[~short], n[~short]
+    first, n, own = first[~short], n[~short], own[~short]
     sums = Sums(h)
     leaf = mix(n.astype(np.uint64)) ^ sums.span(first, first + LEADING)
     rest = first + LEADING
@@ -63,8 +66,13 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     stretch = [mix(sums.span(a, b) + np.uint64(i)) for i, (a, b) in enumerate(zip(cut, cut[1:], strict=False))]
     long = n >= OPEN_FROM
     whole = mix(leaf + sum(stretch))
-    out = [(first[~long], whole[~long])]
-    out += [(first[long], mix(leaf + whole.dtype.type(i + 1) + sum(s for j, s in enumerate(stretch) if j != i))[long]) for i in range(STRETCHES)]
+    words_fixed = lambda a, b: b - a - (numbers[b] - numbers[a])
+    fixed = words_fixed(first, first + n)
+    told = lambda key, kept: np.where(2 * kept >= n, key, own)
+    out = [(first[~long], told(whole, fixed)[~long])]
+    for i in range(STRETCHES):
+        key = mix(leaf + whole.dtype.type(i + 1) + sum(s for j, s in enumerate(stretch) if j != i))
+        out.append((first[long], told(key, fixed - words_fixed(cut[i], cut[i + 1]))[long]))
     weight = np.concatenate([np.full(sum(len(o[0]) for o in out), SHORT_ROWS), new])
     out.append((brief, brief_key))
     at, key = np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])

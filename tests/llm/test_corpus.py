@@ -257,6 +257,22 @@ def test_hidden_words_are_restored():
     assert len(start) == 2
 
 
+def test_words_hidden_at_their_end_by_doubling_or_by_spaces_are_found():
+    triples = np.zeros((28,) * 3)
+    for word in ["moron", "idiot", "ass", "scum"] * 20:  # made up for the test: insults stand for what filters look for
+        c = [0, 0, *(ord(x) - 96 for x in word), 0]
+        for a, b, d in zip(c, c[1:], c[2:], strict=False):
+            triples[a, b, d] += 1
+    restore = toxicity._restorer(toxicity.Channel.learn(triples))
+    texts = ["idio7", "a55", "mmoorroonn", "a s s", "s  c  u  m", "fine!"]
+    plain = ["idiot", "ass", "moron", "ass", "scum", "idiot"]
+    found, wanted = (toxicity.features(pa.array(x), restore) for x in (texts, plain))
+    sets = lambda f: [set(f[1][f[0] == i].tolist()) for i in range(len(texts))]
+    word = [{int(toxicity.Spans(np.frombuffer(w.encode(), dtype=np.uint8)).hash(np.array([0]), np.array([len(w)]))[0])} for w in plain]
+    assert [w <= f for w, f in zip(word, sets(found), strict=True)] == [True] * 5 + [False]
+    assert all(w <= f for w, f in zip(word, sets(wanted), strict=True))
+
+
 def test_common_values_of_two_sides_match_set_intersections():
     rng = np.random.default_rng(3)
     shared = np.arange(400, dtype=np.uint64)  # in most sets, so counted by matrix products; the others are rare

@@ -2,7 +2,7 @@
 
 Hidden words are seen as ordinary ones sent through a noisy channel that swaps letters for
 look-alikes (``m0r0n``), stretches them (``looooser``) or spreads them out (``s c u m``).
-Every token that shows such a trace becomes a lattice of the letters that each character may
+Every token that may show such a trace becomes a lattice of the letters that each character may
 stand for; the Viterbi path under a character language model is the restored word. The
 language model counts letter triples over the whole corpus, the classifier reads the text's
 own words and the restored ones.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from verso.llm.linear import logistic
 from verso.llm.tables import keep, table
-from verso.llm.textbytes import LETTER, LOWER, NOT_SPACE, Spans, cuts, text_bytes, words
+from verso.llm.textbytes import LETTER, LOWER, NOT_SPACE, Spans, cuts, mix, text_bytes, words
 
 SAMPLE = 3000  # labelled texts of each class to learn from, on average
 SIGNIFICANT = 12.0  # least G of a feature
@@ -40,6 +40,9 @@ SWAP_COST, DROP_COST, REPEAT_COST = 0.7, 12.0, 0.7
 
 _SWAPPED = np.zeros(256, dtype=bool)
 _SWAPPED[[ord(c) for c in LOOKALIKES]] = True
+CLOSING = "!.,;:?"  # punctuation that may follow a word
+_CLOSING = np.zeros(256, dtype=bool)
+_CLOSING[[ord(c) for c in CLOSING]] = True
 
 LETTERS = 28  # a boundary, a to z, and any other letter
 _CLASS = np.zeros(256, dtype=np.int64)
@@ -80,13 +83,16 @@ class Channel:
         smooth = triples + 0.1
         return cls(-np.log(smooth / smooth.sum(2, keepdims=True)))
 
-    def restore(self, token: str) -> str:
-        """The likeliest word behind ``token``: the cheapest path through its lattice."""
+    def restore(self, token: str, stretched: bool = True) -> str:
+        """The likeliest word behind ``token``: the cheapest path through its lattice.
+
+        Unless ``stretched``, repeated characters are all part of the word.
+        """
         paths = {(0, 0): (0.0, "")}  # the two last letters' classes: (cost, letters so far)
         before = ""
-        for c in token.lower().rstrip("!.,;:?"):
+        for c in token.lower().rstrip(CLOSING):
             readings = [(c, 0.0)] if _letter(c) else [(x, SWAP_COST) for x in LOOKALIKES.get(c, "")] + [("", DROP_COST if c in LOOKALIKES else 0.0)]
-            if c == before:
+            if c == before and stretched:
                 readings.append(("", REPEAT_COST))
             new: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (cost, text) in paths.items():
@@ -103,34 +109,34 @@ class Channel:
 def hidden(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, text) of spans that may hide a word.
 
-    These are tokens in which a look-alike stands before a letter or a letter three times
-    running, and stretches of four or more single letters with one other character between.
+    These are tokens that mix letters and look-alikes, punctuation at the end aside, and
+    stretches of three or more single letters, whatever stands between them.
     """
     start, end, text = words(data, offsets, NOT_SPACE)
-    if len(data) < 8 or not len(start):
-        return start[:0], end[:0], text[:0]
-    low, letter = LOWER[data], LETTER[data]
-    trace = np.zeros(len(data) + 1, dtype=np.int64)
-    trace[1:-1] += _SWAPPED[data[:-1]] & letter[1:]
-    trace[1:-2] += letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])
-    seen = np.cumsum(trace)
-    odd = seen[end - 1] - seen[start] > 0
-    single = letter | _SWAPPED[data]
-    beat = np.zeros(len(data), dtype=bool)  # a single letter, another character, a single letter
-    beat[:-2] = single[:-2] & ~single[1:-1] & single[2:]
-    beat[1:] &= ~single[:-1]
-    beat[:-3] &= ~single[3:]
-    beat[offsets[1:-1][(offsets[1:-1] > 1) & (offsets[1:-1] < len(data))] - 1] = False
-    at = np.flatnonzero(beat)
-    if not len(at):
+    if not len(start):
+        return start, end, text
+    last = np.maximum.accumulate(np.where(_CLOSING[data], -1, np.arange(len(data))))
+    stop = np.maximum(last[end - 1] + 1, start)
+    holds = lambda kind: np.diff(np.concatenate([[0], np.cumsum(kind[data])])[np.stack([start, stop])], axis=0)[0] > 0
+    odd = holds(LETTER) & holds(_SWAPPED)
+    a, b, of = words(data, offsets, LETTER | _SWAPPED)
+    single = np.flatnonzero(b - a == 1)
+    if not len(single):
         return start[odd], end[odd], text[odd]
-    first = np.flatnonzero(np.concatenate([[True], np.diff(at) != 2]))
-    last = np.append(first[1:], len(at)) - 1
-    long = at[last] - at[first] >= 4
-    a, b = at[first][long], at[last][long] + 3
-    of = np.searchsorted(offsets, a, side="right") - 1
-    inside = b <= offsets[of + 1]
-    return np.concatenate([start[odd], a[inside]]), np.concatenate([end[odd], b[inside]]), np.concatenate([text[odd], of[inside]])
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(single) != 1) | (np.diff(of[single]) != 0)]))
+    final = np.append(first[1:], len(single)) - 1
+    long = final - first >= 2
+    first, final = single[first[long]], single[final[long]]
+    return np.concatenate([start[odd], a[first]]), np.concatenate([end[odd], b[final]]), np.concatenate([text[odd], of[first]])
+
+
+def doubled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, text) of tokens with a letter twice running, by habit or to hide a word."""
+    start, end, text = words(data, offsets, NOT_SPACE)
+    low = LOWER[data]
+    twice = np.concatenate([[0], np.cumsum(LETTER[data[1:]] & (low[1:] == low[:-1]))])
+    found = twice[end - 1] > twice[start] if len(start) else np.zeros(0, dtype=bool)
+    return start[found], end[found], text[found]
 
 
 def features(texts: pa.Array, restore) -> tuple[np.ndarray, np.ndarray]:
@@ -148,8 +154,10 @@ def features(texts: pa.Array, restore) -> tuple[np.ndarray, np.ndarray]:
             found.append((of[text[longer]], spans.hash(s, s + n) ^ np.uint64(n)))
 
     add(data, offsets, np.arange(len(texts)))
-    start, end, text = hidden(data, offsets)
+    start, end, text = (np.concatenate(x) for x in zip(hidden(data, offsets), doubled(data, offsets), strict=True))
     if len(start):
+        once = np.unique(mix(text.astype(np.uint64)) ^ Spans(LOWER[data]).hash(start, end), return_index=True)[1]
+        start, end, text = start[once], end[once], text[once]
         whole = data.tobytes()
         restored = [restore(whole[a:b].decode("utf-8", "ignore")).encode() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
         add(np.frombuffer(b"".join(restored), dtype=np.uint8), np.concatenate([[0], np.cumsum([len(r) for r in restored])]).astype(np.int64), text)
@@ -177,7 +185,14 @@ class Model:
 
 
 def _restorer(channel: Channel):
-    return lru_cache(maxsize=100_000)(channel.restore)
+    """Restored words by token; of one with look-alikes also the word that keeps its repeats (``a55``)."""
+
+    @lru_cache(maxsize=100_000)
+    def restore(token: str) -> str:
+        word = channel.restore(token)
+        return word if token.isalpha() else f"{word} {channel.restore(token, stretched=False)}"
+
+    return restore
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:

@@ -78,6 +78,14 @@ def test_near_duplicates_match_all_pairs(docs, rows, nothing):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_blocks_of_short_texts_are_bounded_and_hold_every_pair(spark):
+    n = 10_000
+    rows = spark.range(n).select(F.lit(0).cast("long").alias("hub"), "id", F.greatest("id", F.lit(99)).alias("component"), F.lit(10).cast("long").alias("n"), F.lit(b"").alias("set"))
+    sides = neardup._blocked(rows).groupBy("i", "j").pivot("side", [0, 1]).count().collect()
+    assert max(max(r["0"], r["1"]) for r in sides) < 1.2 * neardup.BLOCK_TEXTS
+    assert sum(r["0"] * r["1"] for r in sides) == (n - 100) * n
+
+
 def test_repeated_strings_match_brute_force(docs, rows, nothing):
     length, texts = 200, [(i, (t or "").encode()) for i, t in rows]
     count = Counter(b[k: k + length] for _, b in texts for k in range(len(b) - length + 1))

@@ -40,6 +40,7 @@ PARTS, PART = 16, 5
 VALUES = PARTS * PART
 DISTANCE = 2 * PARTS - 1  # the most for which a part with one difference at most is certain
 BLOCK = 300_000  # shingles on each side of a comparison, but for a single longer text
+BLOCK_TEXTS = 3000  # texts on each side, as a comparison holds a number for each pair
 COLUMNS = 4096
 SPARSE = 100  # a matrix column costs about as much as this share of its pairs
 
@@ -212,10 +213,12 @@ def _links(percent: int):
 
 def _blocked(rows: DataFrame) -> DataFrame:
     """Rows (hub, id, component, n, set) dealt into blocks: texts outside the hub's main component against all."""
-    parts = rows.groupBy("hub", "component").agg(F.sum("n").alias("w"))
-    main = parts.groupBy("hub").agg(F.max(F.struct("w", "component")).alias("m"), F.sum("w").alias("w")).select(
+    parts = rows.groupBy("hub", "component").agg(F.sum("n").alias("w"), F.count("*").alias("texts"))
+    blocks = lambda w, texts: F.greatest(F.ceil(w / BLOCK), F.ceil(texts / BLOCK_TEXTS))
+    w, texts = F.col("w"), F.col("texts")
+    main = parts.groupBy("hub").agg(F.max(F.struct("w", "component", "texts")).alias("m"), F.sum("w").alias("w"), F.sum("texts").alias("texts")).select(
         F.col("hub").alias("of"), F.col("m.component").alias("main"),
-        F.ceil((F.col("w") - F.col("m.w")) / BLOCK).alias("outer"), F.ceil(F.col("w") / BLOCK).alias("all")).where("outer > 0")
+        blocks(w - F.col("m.w"), texts - F.col("m.texts")).alias("outer"), blocks(w, texts).alias("all")).where("outer > 0")
     upto = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     place = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     outer = F.transform(upto("all"), lambda j: F.struct(place("outer").alias("i"), j.alias("j"), F.lit(0).alias("side")))

@@ -35,56 +35,58 @@ PERCENT = 25
 _SECOND = np.random.default_rng(17).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def segments(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """(text, hash, second hash, seam, bytes) of all lines with words and of the seams between them.
+class Segments:
+    """All lines with words of a batch of texts, then the seams between them.
 
-    The bytes, in lower case, come with the first of equal segments; the others have None.
+    ``text`` tells where a segment stands, ``keys`` are two hashes of it.
     """
-    data, offsets = text_bytes(texts)
-    start, end, text = words(data, offsets, ALNUM)
-    data = LOWER[data]
-    line = np.concatenate([[0], np.cumsum(data == 0x0A)])[start]
-    new = np.ones(len(start), dtype=bool)
-    new[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(start))[: len(first)] - 1
-    across = np.flatnonzero(text[first[1:]] == text[first[:-1]]) + 1 if len(first) else first  # lines with one before them
-    left, right = first[across] - 1, first[across]
-    one, two = Spans(data), Sums(_SECOND[data])
-    second = lambda a, b: mix(two.span(a, b) + (b - a).astype(np.uint64))
-    a, b = start[first], end[last]
-    pair = lambda h: mix(h(start[left], end[left]) * np.uint64(3) + h(start[right], end[right]))
-    keys = [np.concatenate([h(a, b), pair(h)]) for h in (one.hash, second)]
-    seam = np.arange(len(first) + len(across)) >= len(first)
-    kept: list[bytes | None] = [None] * len(seam)
-    for i in np.unique(keys[0], return_index=True)[1]:
-        if i < len(first):
-            kept[i] = data[a[i]: b[i]].tobytes()
-        else:
-            x, y = left[i - len(first)], right[i - len(first)]
-            kept[i] = data[start[x]: end[x]].tobytes() + b" " + data[start[y]: end[y]].tobytes()
-    return np.concatenate([text[first], text[right]]), *keys, seam, kept
-
-
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of two kinds: a document with its number of words, and each of its segments."""
+
+    def __init__(self, texts: pa.Array):
+        data, offsets = text_bytes(texts)
+        start, end, text = words(data, offsets, ALNUM)
+        self.n_words = np.bincount(text, minlength=len(texts))
+        self._data = data = LOWER[data]
+        line = np.concatenate([[0], np.cumsum(data == 0x0A)])[start]
+        new = np.ones(len(start), dtype=bool)
+        new[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(start))[: len(first)] - 1
+        right = first[1:][text[first[1:]] == text[first[:-1]]]  # first words of lines with one before them
+        left = right - 1
+        # A segment is two spans: a line and nothing, or the words on both sides of a seam.
+        none = np.zeros(len(first), dtype=np.int64)
+        self._spans = [np.concatenate(x) for x in ((start[first], start[left]), (end[last], end[left]), (none, start[right]), (none, end[right]))]
+        self.text, self.seam = text[np.concatenate([first, right])], np.arange(len(first) + len(right)) >= len(first)
+        one, two = Spans(data), Sums(_SECOND[data])
+        second = lambda a, b: mix(two.span(a, b) + (b - a).astype(np.uint64))
+        a, b, c, d = self._spans
+        self.keys = [mix(h(a, b) * np.uint64(3) + h(c, d)) for h in (one.hash, second)]
+
+    def spelt(self, at: np.ndarray) -> list[bytes]:
+        """The bytes of some segments, in lower case."""
+        piece = lambda a, b: self._data[a:b].tobytes()
+        return [piece(a, b) + (b" " + piece(c, d) if seam else b"") for a, b, c, d, seam in zip(*(x[at] for x in self._spans), self.seam[at], strict=True)]
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of two kinds: a document with its number of words, and each segment that it has."""
     for batch in slices(batches, "text"):
-        data, offsets = text_bytes(batch.column("text"))
-        n, docs = np.bincount(words(data, offsets, ALNUM)[2], minlength=batch.num_rows), batch.num_rows
-        text, k0, k1, seam, kept = segments(batch.column("text"))
-        _, at, times = np.unique(mix(text.astype(np.uint64)) ^ k0, return_index=True, return_counts=True)
-        columns = [
-            (pa.array(n), pa.nulls(len(at), pa.int64())), (pa.nulls(docs, pa.int64()), pa.array(k0[at].view(np.int64))),
-            (pa.nulls(docs, pa.int64()), pa.array(k1[at].view(np.int64))), (pa.nulls(docs, pa.int64()), pa.array(times)),
-            (pa.nulls(docs, pa.bool_()), pa.array(seam[at])), (pa.nulls(docs, pa.binary()), pa.array([kept[i] for i in at], pa.binary())),
-        ]
+        found, docs = Segments(batch.column("text")), batch.num_rows
+        _, at, times = np.unique(mix(found.text.astype(np.uint64)) ^ found.keys[0], return_index=True, return_counts=True)
+        of, none = pa.array(found.text[at]), lambda n: pa.nulls(n, pa.int64())
         row, doc_id = batch.column("row"), batch.column("doc_id")
-        of = pa.array(text[at])
-        both = [pa.concat_arrays([row, row.take(of)]), pa.concat_arrays([doc_id, pa.nulls(len(at), pa.int64())]), *map(pa.concat_arrays, columns)]
-        yield pa.RecordBatch.from_arrays(both, names=["row", "doc_id", "n_words", "k0", "k1", "times", "seam", "bytes"])
+        columns = [(row, row.take(of)), (doc_id, none(len(at))), (pa.array(found.n_words), none(len(at)))]
+        columns += [(none(docs), pa.array(x)) for x in (*(k[at].view(np.int64) for k in found.keys), times)]
+        yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], names=["row", "doc_id", "n_words", "k0", "k1", "times"])
 
 
-_SEGMENTS = "row long, doc_id long, n_words long, k0 long, k1 long, times long, seam boolean, bytes binary"
+def _different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each different segment of a batch, with its bytes and occurrences."""
+    for batch in slices(batches, "text"):
+        found = Segments(batch.column("text"))
+        _, at, times = np.unique(found.keys[0], return_index=True, return_counts=True)
+        columns = [*(k[at].view(np.int64) for k in found.keys), times, found.seam[at]]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(found.spelt(at), pa.binary())], names=["k0", "k1", "times", "seam", "bytes"])
 
 
 @lru_cache(maxsize=4096)
@@ -167,12 +169,11 @@ def _gains(gain: np.ndarray):
     return run
 
 
-def featured(docs: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """The segments of each document, and the feature buckets of each different segment."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    parts = keep(rows.mapInArrow(_segments, _SEGMENTS), "segments")
-    different = parts.where("k0 IS NOT NULL").groupBy("k0", "k1").agg(F.sum("times").alias("times"), F.max("seam").alias("seam"), F.max("bytes").alias("bytes"))
-    return parts, keep(different.mapInArrow(_features(buckets), "k0 long, k1 long, times long, buckets binary"), "features")
+def featured(texts: DataFrame, buckets: int) -> DataFrame:
+    """The feature buckets of each different segment of ``texts`` (text)."""
+    found = texts.select("text").mapInArrow(_different, "k0 long, k1 long, times long, seam boolean, bytes binary")
+    different = found.groupBy("k0", "k1").agg(F.sum("times").alias("times"), F.max("seam").alias("seam"), F.max("bytes").alias("bytes"))
+    return keep(different.mapInArrow(_features(buckets), "k0 long, k1 long, times long, buckets binary"), "features")
 
 
 def bucket_totals(features: DataFrame, buckets: int) -> np.ndarray:
@@ -195,9 +196,11 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = PERCENT, seed: i
     """
     if not 0 < buckets <= 1 << 16:
         raise ValueError("buckets must lie between 1 and 65536")
-    parts, features = featured(docs, buckets)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    parts = keep(rows.mapInArrow(_documents, "row long, doc_id long, n_words long, k0 long, k1 long, times long"), "segments")
+    features = featured(docs, buckets)
     here = bucket_totals(features, buckets).astype(float)
-    there = bucket_totals(featured(target.select(F.lit(None).cast("long").alias("doc_id"), "text"), buckets)[1], buckets).astype(float)
+    there = bucket_totals(featured(target, buckets), buckets).astype(float)
     gain = np.floor(1000 * np.log((there + 1) * (here.sum() + buckets) / ((here + 1) * (there.sum() + buckets)))).astype(np.int64)
 
     gains = features.mapInArrow(_gains(gain), "l0 long, l1 long, in_all long, gain long")

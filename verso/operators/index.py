@@ -7,9 +7,10 @@ later dropped still count. Tokens compare exactly as stored.
 
 Plan shape (``build_index``): postings are shuffled once by document id; de-duplication
 and the join to the document dimension reuse that partitioning. ``doc_freq`` is a
-map-side-combined count per token, joined back by token; adaptive execution broadcasts it
-when its measured size is small and splits a common token's partition otherwise. ``N``
-is a one-row scalar attached by a broadcast cross join, never pulled to the driver.
+map-side-combined count per token, joined back by token. The most frequent tokens' counts are
+broadcast and their postings dealt over all tasks (``join_spread``), so a token that stands in
+most documents is no burden for one task. ``N`` is a one-row scalar attached by a broadcast
+cross join, never pulled to the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verso.operators.join import join_spread
+
 INDEX_COLUMNS = ["token", "song_id", "tf", "doc_freq", "song_name", "artist_name", "tfidf"]
 
 # Stored indexes are partitioned by a hash bucket of the token, so a search reads only the
@@ -130,8 +133,7 @@ def build_index(song_token: DataFrame, song: DataFrame, artist: DataFrame,
     docs = indexable_songs(song, artist)
     extra = ["page_link"] if keep_page_link else []
     return (
-        postings.join(docs, "song_id")
-        .join(freq, "token")
+        join_spread(postings.join(docs, "song_id"), freq, ["token"], "doc_freq", ["song_id"])
         .crossJoin(F.broadcast(n_docs))
         .select(
             "token", "song_id", "tf", "doc_freq", "song_name", "artist_name",
@@ -180,11 +182,13 @@ def index_from_postings(postings: DataFrame, n_docs: DataFrame, doc: str, attrs:
     *attrs, tfidf``.
     """
     freq = postings.groupBy("token").agg(F.count(F.lit(1)).cast("bigint").alias("doc_freq"))
+    return scored_postings(postings.withColumnRenamed("count", "tf"), freq, n_docs, doc, attrs)
+
+
+def scored_postings(postings: DataFrame, freq: DataFrame, n_docs: DataFrame, doc: str, attrs: list[str]) -> DataFrame:
+    """Postings (doc, *attrs, token, tf) with each token's ``doc_freq`` and their ``tfidf``."""
     return (
-        postings.join(freq, "token")
+        join_spread(postings.select(doc, *attrs, "token", "tf"), freq, ["token"], "doc_freq", [doc])
         .crossJoin(F.broadcast(n_docs))
-        .select(
-            "token", doc, F.col("count").alias("tf"), "doc_freq", *attrs,
-            tfidf(F.col("count"), F.col("_n_docs"), F.col("doc_freq")).alias("tfidf"),
-        )
+        .select("token", doc, "tf", "doc_freq", *attrs, tfidf(F.col("tf"), F.col("_n_docs"), F.col("doc_freq")).alias("tfidf"))
     )

@@ -2,9 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from verso.operators import validate as va
 from verso.plans import lyrics
-from verso.sources.csv import read_csv_strings
 
 
 def test_single_query_matches_batch_and_pushes_filter(spark, sf001):
@@ -17,11 +15,3 @@ def test_single_query_matches_batch_and_pushes_filter(spark, sf001):
     plan = lyrics.search_query(spark, sf001, "love you", "or")._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "tfidf" in line]
     assert scans and all("PushedFilters:" in line and "In(token" in line.split("PushedFilters:")[1] for line in scans)
-
-
-def test_type_report_finds_unparsable_ids(spark, tmp_path):
-    p = tmp_path / "song.csv"
-    p.write_text('1,2,"a","/x"\nx7,2,"b","/y"\n3,,"c",\n4,1.5,"d","/z"\n')
-    raw = read_csv_strings(spark, str(p), ["song_id", "artist_id", "song_name", "page_link"])
-    got = sorted((r.column_name, r.value) for r in va.type_report(raw, [], {"song_id": "bigint", "artist_id": "bigint"}).collect())
-    assert got == [("artist_id", "1.5"), ("song_id", "x7")]

@@ -6,13 +6,13 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
+from verso.operators import validate as va
 from verso.plans import ingest
-from verso.schemas import ARTIST, COMMENTS, SONG_TOKEN
-from verso.session import ensure_checkpoint_dir
+from verso.schemas import ARTIST, COMMENTS, SONG_TOKEN, SUBMISSIONS
 from verso.sources import store
 from verso.sources.convert import convert_once
 from verso.sources.csv import read_csv, write_csv
-from verso.sources.json import read_json_array_lines, read_json_lines, split_corrupt, write_json_lines
+from verso.sources.json import CORRUPT, read_json_array_lines, write_json_lines
 
 
 def fresh():
@@ -77,9 +77,18 @@ def test_json_lines_bzip2_and_corrupt_side_output(spark, sf0001):
     # A line whose score is text must not become a row with a silent null.
     with open(f"{d}/mixed.json", "w") as f:
         f.write('{"id": "a", "score": 3}\n{"id": "b", "score": "three"}\n')
-    ensure_checkpoint_dir(spark)
-    good, bad = split_corrupt(read_json_lines(spark, f"{d}/mixed.json", COMMENTS).checkpoint(eager=True))
-    assert [r.id for r in good.collect()] == ["a"] and bad.count() == 1
+    good = ingest.convert_comments(spark, f"{d}/mixed.json", f"{d}/good.parquet", f"{d}/unfit.parquet")
+    assert [r.id for r in good.collect()] == ["a"] and good.columns == COMMENTS.names
+    assert [r[CORRUPT] for r in spark.read.parquet(f"{d}/unfit.parquet").collect()] == ['{"id": "b", "score": "three"}']
+
+
+def test_submissions_keep_their_schema(spark, sf0001):
+    d = fresh()
+    src = spark.read.parquet(f"{sf0001}/submissions.parquet")
+    write_json_lines(src, f"{d}/s.json", compression="bzip2")
+    got = ingest.convert_submissions(spark, f"{d}/s.json", f"{d}/s.parquet", SUBMISSIONS)
+    want = src.select(*[src[f.name].cast(f.dataType) for f in SUBMISSIONS.fields])
+    assert got.exceptAll(want).isEmpty() and got.count() == want.count()
 
 
 def test_json_array_lines(spark):
@@ -93,6 +102,34 @@ def test_json_array_lines(spark):
     assert [(r.id, r.body) for r in got] == [("a", "x, [y]"), ("b", "][")]
 
 
+def test_unreadable_lines_of_an_array_are_reported(spark):
+    d = fresh()
+    # A made-up dump: one line is torn, one has a text as its score, one is no JSON.
+    lines = ['[{"id": "a", "score": 1},', '{"id": "b", "sco', '{"id": "c", "score": "x"},', "oops,", '{"id": "d"}]']
+    with open(f"{d}/arr.json", "w") as f:
+        f.write("\n".join(lines))
+    good = ingest.convert_comment_array(spark, f"{d}/arr.json", f"{d}/good", f"{d}/bad")
+    assert sorted(r.id for r in good.collect()) == ["a", "d"]
+    assert sorted(r[CORRUPT] for r in spark.read.parquet(f"{d}/bad").collect()) == sorted(['{"id": "b", "sco', '{"id": "c", "score": "x"}', "oops"])
+
+
+def test_type_faults_stop_a_strict_load(spark):
+    d = fresh()
+    texts = {"artist": '1,"a"\n7x,"b"\n7x,"9x"\n,"c"\n"","d"\n', "song": '9223372036854775807,-3,"s","/"\n9223372036854775808,1.0,"s","/"\n 5,1e3,,\n', "song_token": '1,"love",\n2,"x",3\n'}
+    for name, text in texts.items():
+        with open(f"{d}/{name}.csv", "w") as f:
+            f.write(text)
+    files = {name: f"{d}/{name}.csv" for name in texts}
+    got = sorted(map(tuple, ingest.type_faults(spark, files).collect()))
+    assert got == [("artist", "artist_id", "", 1), ("artist", "artist_id", "7x", 2), ("song", "artist_id", "1.0", 1), ("song", "artist_id", "1e3", 1),
+                   ("song", "song_id", " 5", 1), ("song", "song_id", "9223372036854775808", 1)]
+    with pytest.raises(va.ConstraintViolation):
+        ingest.load_search_files(spark, files, f"{d}/out")
+    assert not os.path.exists(f"{d}/out")
+    loaded = ingest.load_search_files(spark, {"song_token": files["song_token"]}, f"{d}/out")
+    assert loaded["song_token"].count() == 2
+
+
 def test_versioned_store_reads_only_committed(spark):
     d = fresh()
     v1 = store.write_version(spark, d, {"t": spark.range(2)})

@@ -33,9 +33,9 @@ def join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], frequen
 
     top = packed.orderBy(F.desc("_n"), *keys).limit(frequent)
     first = rows.dropna(subset=keys).join(F.broadcast(known(top, "_top")), same, "left").drop(*drop)
-    # Answered rows get a place of their own, at which the second join finds nothing.
-    place = F.when(F.col("_top").isNull(), F.lit(0)).otherwise(1 + F.pmod(F.xxhash64(*spread_by), F.lit(1 << 20))).cast("int")
-    rest = known(packed, "_rest").withColumn("_at", F.lit(0))
+    # The second join is by key and place. Rows that have their answer go to places of their own.
+    place = F.when(F.col("_top").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(*spread_by))
+    rest = known(packed, "_rest").withColumn("_at", F.xxhash64(*drop))
     both = first.withColumn("_place", place).join(rest, [*same, F.col("_place") == F.col("_at")], "left")
     found = both.withColumn("_value", F.coalesce("_top", "_rest")).where(F.col("_value").isNotNull())
     return found.select(*rows.columns, *[F.col(f"_value.{v}").alias(v) for v in values])

@@ -18,7 +18,8 @@ The plan for a table of requests (rather than one request at a time):
 4. ``score_sums``: sum of tfidf per ``(query_id, document)``, combined map-side.
 5. Paging with ``rank.page_within_groups``, so a request whose terms match most of the
    corpus is ranked in buckets and never in one task; the same pass yields each
-   request's hit total.
+   request's hit total. Pages beyond ``DEEP_OFFSET`` would need most of each bucket, so
+   they are cut from a sort of the hits over all tasks instead (``deep_pages``).
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from verso.operators.rank import page_within_groups, ranks_within_groups
 
 PAGE_SIZE = 20
 SCORE_DECIMALS = 6
+DEEP_OFFSET = 10_000
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
@@ -136,18 +138,60 @@ def result_pages(found: DataFrame, doc: str = "song_id", size: int = PAGE_SIZE)
     return page.select("query_id", F.col("rank").cast("int"), doc, "score", F.col("total").cast("bigint"))
 
 
+def deep_pages(found: DataFrame, doc: str = "song_id", size: int = PAGE_SIZE) -> DataFrame:
+    """``result_pages`` for offsets of any size: hits are sorted over all tasks, none holds a whole request."""
+    totals = hit_totals(found).select(F.col("query_id").alias("_qid"), "total")
+    asked = found.join(totals, F.col("query_id") == F.col("_qid")).where("page_offset <= total")
+    ranked = ranks_within_groups(asked.select("query_id", doc, "score", "page_offset", "total"), ["query_id"], rank_order(doc))
+    page = ranked.where((F.col("rank") >= F.col("page_offset")) & (F.col("rank") < F.col("page_offset") + size))
+    return page.select("query_id", "rank", doc, "score", "total")
+
+
 def full_ranking(found: DataFrame, doc: str = "song_id") -> DataFrame:
     """Every hit of every request with its rank: ``query_id, rank, doc, score``."""
     ranked = ranks_within_groups(found.select("query_id", doc, "score"), ["query_id"], rank_order(doc))
     return ranked.select("query_id", "rank", doc, "score")
 
 
+def answer(matches: DataFrame, mode: str | None = None, doc: str = "song_id", size: int = PAGE_SIZE) -> DataFrame:
+    """Each request's page from its matches (see ``term_matches``): ``query_id, rank, doc, score, total``."""
+    found = lambda part: hits(score_sums(part, doc), mode)
+    pages = result_pages(found(matches.where(F.col("page_offset") <= DEEP_OFFSET)), doc, size)
+    far = matches.where(F.col("page_offset") > DEEP_OFFSET)
+    # A request has no more hits than matches; most deep offsets lie past the end by that count alone.
+    within = far.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.max("page_offset").alias("o")).where("n >= o").select("query_id")
+    if within.isEmpty():
+        return pages
+    return pages.unionByName(deep_pages(found(far.join(within, "query_id", "left_semi")), doc, size))
+
+
 def search(index: DataFrame, requests: DataFrame, mode: str | None = None,
            doc: str = "song_id", size: int = PAGE_SIZE) -> DataFrame:
     """Answer every request with its page: ``query_id, rank, doc, score, total``."""
     reqs = answerable(normalize_requests(requests))
-    scores = score_sums(term_matches(index, request_terms(reqs), doc), doc)
-    return result_pages(hits(scores, mode), doc, size)
+    return answer(term_matches(index, request_terms(reqs), doc), mode, doc, size)
+
+
+def term_demand(index: DataFrame, requests_norm: DataFrame, doc: str = "song_id") -> DataFrame:
+    """What is searched for: ``term, n_requests, n_songs, n_no_hits`` for each term of answerable requests.
+
+    ``n_songs`` counts documents with the term, ``n_no_hits`` its requests without any hit in their own
+    mode. Whether a request has hits mostly follows from its terms' counts. Only requests for all of
+    several known terms are matched with the index.
+    """
+    terms = request_terms(answerable(requests_norm)).select("query_id", "term", "n_terms", "mode", "page_offset")
+    asked = terms.select("term").distinct().select("term", F.lit(0).alias("query_id"), F.lit(1).alias("n_terms"), F.lit("or").alias("mode"), F.lit(1).alias("page_offset"))
+    songs = term_matches(index, asked, doc).groupBy("token").agg(F.count(F.lit(1)).alias("n_songs")).select(F.col("token").alias("_token"), "n_songs")
+    told = terms.join(songs, F.col("term") == F.col("_token"), "left").withColumn("n_songs", F.coalesce("n_songs", F.lit(0)))
+    known = F.count_if(F.col("n_songs") > 0)
+    any_term = (F.first("mode") == "or") | (F.first("n_terms") == 1)
+    facts = told.groupBy("query_id").agg(
+        F.when(any_term, known > 0).when(known < F.first("n_terms"), False).alias("has_hits"))  # null: still open
+    opened = terms.join(facts.where("has_hits IS NULL"), "query_id", "left_semi")
+    found = hits(score_sums(term_matches(index, opened, doc), doc), "and").select(F.col("query_id").alias("_qid")).distinct()
+    judged = facts.join(found, F.col("query_id") == F.col("_qid"), "left").select("query_id", F.coalesce("has_hits", F.col("_qid").isNotNull()).alias("has_hits"))
+    return told.join(judged, "query_id").groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.max("n_songs").cast("bigint").alias("n_songs"), F.count_if(~F.col("has_hits")).alias("n_no_hits"))
 
 
 def page_summary(requests_norm: DataFrame, found: DataFrame, size: int = PAGE_SIZE) -> DataFrame:

@@ -81,22 +81,19 @@ def length_report(df: DataFrame, table_name: str, row_key: "F.Column", limits: d
     return out.distinct()
 
 
-def type_report(df: DataFrame, keys: Sequence[str], spec: dict[str, str]) -> DataFrame:
-    """Raw (string) values that do not parse as their declared type.
+def type_report(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """Raw texts in ``columns`` that are not integers of up to 64 bits.
 
-    ``spec`` maps a column to a Spark type name (``bigint``, ``int`` ...). One row per
-    offending value: ``keys`` columns, ``column_name`` and the raw ``value``. Nulls and
-    empty fields are not violations; a load reads them as null.
+    One row per distinct ``(table_name, column_name, value)`` with its ``n_rows``. A null is
+    valid; an empty text is not. All columns are checked in one pass over the rows, and only
+    faults leave a task.
     """
-    parts = []
-    for col_name, type_name in spec.items():
-        raw = F.col(col_name)
-        bad = raw.isNotNull() & (F.trim(raw) != "") & raw.try_cast(type_name).isNull()
-        parts.append(df.where(bad).select(*keys, F.lit(col_name).alias("column_name"), raw.cast("string").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    whole = lambda c: F.col(c).rlike(r"^[+-]?[0-9]+\z") & F.col(c).try_cast("bigint").isNotNull()
+    faults = F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull() & ~whole(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c in columns
+    ]))
+    found = df.select(F.explode(faults).alias("f")).groupBy("f.column_name", "f.value").agg(F.count(F.lit(1)).alias("n_rows"))
+    return found.select(F.lit(table_name).alias("table_name"), "column_name", "value", "n_rows")
 
 
 def split_by_nulls(df: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -18,13 +18,16 @@ from verso.sources.tables import read_table
 from verso.session import work_path
 
 # Bump when the stored index layout or scoring changes, so old stores are not reused.
-INDEX_LAYOUT = "index-v3"
+INDEX_LAYOUT = "index-v4"
 
 # Declared length limits of the search tables, in characters.
 ARTIST_LIMITS = {"artist_name": 255}
 SONG_LIMITS = {"song_name": 255, "page_link": 1000}
 SONG_TOKEN_LIMITS = {"token": 255}
 
+# Folders of the kept matches, so a later page of one request reads a part of them.
+REQUEST_BUCKETS = 16
+
 DEFAULT_BASE_URL = "https://lyrics.example.com"
 
 
@@ -86,7 +89,7 @@ def build_and_store_index(spark: SparkSession, artist: DataFrame, song: DataFram
         "quarantine": status.where(F.col("reason").isin("song_conflict", "artist_conflict")),
     }
     tables.update({f"report_{k}": v for k, v in constraint_reports(artist, song, song_token).items()})
-    return store.write_version(spark, base, tables, partition_by={"postings": [ix.BUCKET]})
+    return store.write_version(spark, base, tables, partition_by={"postings": [ix.BUCKET]}, lookup_by={"postings": "token"})
 
 
 def refresh_index(spark: SparkSession, artist: DataFrame, song: DataFrame, song_token: DataFrame,
@@ -141,23 +144,32 @@ def lyrics_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def postings_of(spark: SparkSession, data_dir: str, terms: list[str | None]) -> DataFrame:
+    """The stored index's postings whose token equals one of ``terms`` exactly.
+
+    Only the bucket folders of the terms are read. In these, files are sorted by token and
+    carry Bloom filters, so Parquet skips the row groups that cannot hold a term.
+    """
+    wanted = sorted({t for t in terms if t is not None})
+    listed = spark.createDataFrame([(t,) for t in wanted], "t string")
+    buckets = [r.b for r in listed.select(ix.token_bucket(F.col("t")).alias("b")).distinct().collect()]
+    return index_postings(spark, data_dir).where(F.col(ix.BUCKET).isin(buckets) & F.col("token").isin(wanted))
+
+
 def search_query(spark: SparkSession, data_dir: str, query: str, mode: str = "and",
                  offset: int = 1, size: int = sr.PAGE_SIZE) -> DataFrame:
     """Answer one query string: its page of ``rank, song_id, song_name, artist_name,
     page_link, score, total``, the interactive form of ``lyrics_search_requests``.
 
-    The query's terms (a handful of strings) and their buckets are computed by Spark and
-    brought to the driver, so the scan reads only those bucket folders and gets a literal
-    ``token IN (...)`` filter; within a bucket the index is sorted by token, so Parquet
-    skips every row group that cannot hold a term.
+    The query's terms (a handful of strings) are computed by Spark and brought to the driver,
+    so the scan can skip what cannot hold them (``postings_of``).
     """
     if offset < 1:
         raise ValueError("offset must be at least 1")
     req = spark.createDataFrame([(0, query, mode, offset)], "query_id bigint, query string, mode string, offset int")
     norm = sr.normalize_requests(req)
-    pairs = norm.select(F.explode("terms").alias("t")).select("t", ix.token_bucket(F.col("t")).alias("b")).collect()
-    terms, buckets = [p.t for p in pairs], sorted({p.b for p in pairs})
-    index = index_postings(spark, data_dir).where(F.col(ix.BUCKET).isin(buckets) & F.col("token").isin(terms))
+    terms = [r.t for r in norm.select(F.explode("terms").alias("t")).collect()]
+    index = postings_of(spark, data_dir, terms)
     page = sr.search(index, req, size=size)
     return page.join(index_songs(spark, data_dir), "song_id", "left").select(
         "rank", "song_id", "song_name", "artist_name", "page_link", "score", "total"
@@ -170,6 +182,50 @@ def lyrics_search_single(spark: SparkSession, data_dir: str, query: str = "Love,
     return search_query(spark, data_dir, query, mode, offset)
 
 
+def index_term_lookup(spark: SparkSession, data_dir: str,
+                      terms: tuple[str | None, ...] = ("love", "Love", "rain", "don't", "東京", "zzzz")) -> DataFrame:
+    """The index rows of a list of literal terms, which are neither trimmed nor lowercased."""
+    return postings_of(spark, data_dir, list(terms)).select(*ix.INDEX_COLUMNS)
+
+
+def search_term_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per searched term: how often it is asked for, in how many songs it is, and how often nothing was found."""
+    return sr.term_demand(index_postings(spark, data_dir), sr.normalize_requests(requests(spark, data_dir)))
+
+
+def answer_and_keep(spark: SparkSession, data_dir: str) -> str:
+    """Answer every request with its own page and keep its matches for later pages; return the store version.
+
+    ``pages`` are the answers. ``matches`` holds each request's matched postings, in folders by
+    request, and ``songs`` the names of all matched songs, so a later page needs no index and stays
+    true to the one that gave the first page.
+    """
+    index = stored_index(spark, data_dir)
+    terms = sr.request_terms(sr.answerable(sr.normalize_requests(requests(spark, data_dir))))
+    matches = sr.term_matches(spark.read.parquet(index + "/postings"), terms)
+    version = store.new_version(work_path(spark, "lyrics", data_dir, "answers"))
+    by_request = F.pmod(F.xxhash64("query_id"), F.lit(REQUEST_BUCKETS)).cast("int")
+    store.write_tables(version, {"matches": matches.withColumn("request_bucket", by_request)}, partition_by={"matches": ["request_bucket"]})
+    kept = spark.read.parquet(version + "/matches")
+    names = spark.read.parquet(index + "/songs").join(kept.select("song_id").distinct(), "song_id", "left_semi")
+    store.write_tables(version, {"pages": sr.answer(kept), "songs": names})
+    store.commit(spark, version)
+    return version
+
+
+def next_pages(spark: SparkSession, version: str, size: int = sr.PAGE_SIZE) -> DataFrame:
+    """The page after each request's own one, from the matches kept in ``version``."""
+    matches = spark.read.parquet(version + "/matches").withColumn("page_offset", F.col("page_offset").cast("bigint") + size)
+    songs = spark.read.parquet(version + "/songs")
+    return sr.answer(matches, size=size).join(songs, "song_id", "left").select(
+        "query_id", "rank", "song_id", "song_name", "artist_name", "score", "total")
+
+
+def search_next_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the 'next' link of every answered request leads to."""
+    return next_pages(spark, answer_and_keep(spark, data_dir))
+
+
 def _scores(spark: SparkSession, data_dir: str):
     reqs = sr.normalize_requests(requests(spark, data_dir))
     terms = sr.request_terms(sr.answerable(reqs))
@@ -231,10 +287,8 @@ def request_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index rows matching each request's terms, stored for the page and the count."""
-    _, matches, _ = _scores(spark, data_dir)
-    out = matches.select("query_id", "song_id", "token", "tfidf")
-    path = store.write_version(spark, work_path(spark, "lyrics", data_dir, "matches"), {"matches": out})
-    return spark.read.parquet(path + "/matches")
+    kept = spark.read.parquet(answer_and_keep(spark, data_dir) + "/matches")
+    return kept.select("query_id", "song_id", "token", "tfidf")
 
 
 def song_score_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,29 +63,32 @@ def current_version(spark: SparkSession, base: str) -> str | None:
 
 
 def write_version(spark: SparkSession, base: str, tables: dict[str, DataFrame], parallel: int = 4,
-                  partition_by: dict[str, list[str]] | None = None) -> str:
+                  partition_by: dict[str, list[str]] | None = None, lookup_by: dict[str, str] | None = None) -> str:
     """Write every table of ``tables`` into a new version, then commit it; return it.
 
     Tables are written by up to ``parallel`` concurrent Spark jobs (the scheduler runs
     jobs from several driver threads side by side); the version is committed only after
-    all of them have succeeded. ``partition_by`` names partition columns per table.
+    all of them have succeeded. ``partition_by`` names partition columns per table, and
+    ``lookup_by`` a column whose Bloom filters let lookups skip parts without a value.
     """
     version = new_version(base)
-    write_tables(version, tables, parallel, partition_by)
+    write_tables(version, tables, parallel, partition_by, lookup_by)
     commit(spark, version)
     return version
 
 
 def write_tables(version: str, tables: dict[str, DataFrame], parallel: int = 4,
-                 partition_by: dict[str, list[str]] | None = None) -> None:
+                 partition_by: dict[str, list[str]] | None = None, lookup_by: dict[str, str] | None = None) -> None:
     """Write tables into an uncommitted version folder (see ``write_version``)."""
-    partition_by = partition_by or {}
+    partition_by, lookup_by = partition_by or {}, lookup_by or {}
 
     def write(item):
         name, df = item
         w = df.write.mode("errorifexists")
         if name in partition_by:
             w = w.partitionBy(*partition_by[name])
+        if name in lookup_by:
+            w = w.option(f"parquet.bloom.filter.enabled#{lookup_by[name]}", True).option("parquet.bloom.filter.adaptive.enabled", True)
         w.parquet(f"{version}/{name}")
 
     if parallel > 1 and len(tables) > 1:

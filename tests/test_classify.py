@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from verso.operators import classify as cl
 from verso.operators import grams as gr
+from verso.operators import labels as lb
+from verso.plans import comments
+from verso.schemas import COMMENT_LABELS
 
 
 def test_held_out_accuracy(spark):
@@ -22,9 +25,36 @@ def test_held_out_accuracy(spark):
     df = spark.createDataFrame(rows, "id string, body string, labeldem int")
     grams = gr.ngram_arrays(df, "body", ["id", "labeldem"]).withColumn("grams", F.flatten("grams"))
     train, test = grams.randomSplit([0.7, 0.3], seed=1)
-    model = cl.train(train, "labeldem")
-    scored = cl.score(model, test, ["id", "labeldem"], "labeldem")
+    model = cl.train(train, ["labeldem"])
+    scored = cl.score(model, test, ["id", "labeldem"])
     acc = cl.accuracy(scored, "labeldem").first().accuracy
     assert acc >= 0.9
     probs = scored.select((F.col("p_against") + F.col("p_neutral") + F.col("p_for")).alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-6 for r in probs)
+
+
+def test_trend_adds_up_to_the_classified_comments(spark, sf001):
+    trend = comments.comment_stance_trend(spark, sf001).collect()
+    stances = comments.comment_stance_classifier(spark, sf001).groupBy("label_name", "stance").count().collect()
+    corpus = comments.corpus(spark, sf001, "id", "subreddit", "created_utc")
+    n = corpus.count()
+    for label in lb.LABEL_COLUMNS:
+        rows = [r for r in trend if r.label_name == label]
+        assert sum(r.n_comments for r in rows) == n and all(r.n_neg + r.n_neutral + r.n_pos == r.n_comments for r in rows)
+        for name, stance in (("n_neg", -1), ("n_neutral", 0), ("n_pos", 1)):
+            told = sum(r["count"] for r in stances if (r.label_name, r.stance) == (label, stance))
+            assert abs(sum(r[name] for r in rows) - told) <= 0.02 * n
+    days = corpus.select("subreddit", F.to_date(F.timestamp_seconds("created_utc"))).distinct()
+    assert len(trend) == 3 * days.count()
+
+
+def test_labels_without_examples_count_no_stance(spark, tmp_path):
+    """Comments and labels made up for the test; only one label column has codes to learn from."""
+    rows = [(f"c{i}", "love it" if i % 2 else "reject it", 86_400 * (i % 3), i) for i in range(12)] + [("gone", None, 0, 1)]
+    spark.createDataFrame(rows, "id string, body string, created_utc long, retrieved_on long").withColumn("subreddit", F.lit("s")).withColumn("score", F.lit(1)).write.parquet(f"{tmp_path}/comments.parquet")
+    known = spark.createDataFrame([(f"c{i}", 1 if i % 2 else -1, -99, -99) for i in range(8)], COMMENT_LABELS)
+    known.write.parquet(f"{tmp_path}/stance_labels.parquet")
+    known.limit(0).write.parquet(f"{tmp_path}/comment_labels.parquet")
+    got = {(str(r.day), r.label_name): tuple(r)[3:] for r in comments.comment_stance_trend(spark, str(tmp_path)).collect()}
+    assert len(got) == 9 and got["1970-01-02", "labelgop"] == (4, 0, 0, 0) and got["1970-01-02", "labeldem"] == (4, 2, 0, 2)
+    assert sum(got["1970-01-01", "labeldem"][1:]) == 5

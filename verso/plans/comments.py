@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verso.functions import text as X
+from verso.operators import classify as cl
 from verso.operators import comments as cm
 from verso.operators import grams as gr
 from verso.operators import index as ix
@@ -306,30 +307,41 @@ def approx_bigram_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame
 # --- stance classifier --------------------------------------------------------------
 
 
+def stance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand labels of both label sets, one row per comment id whose rows all agree."""
+    return lb.consistent_labels(labels(spark, data_dir).unionByName(read_table(spark, data_dir, "stance_labels")))
+
+
+def _scored_stances(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """Every current comment with these attributes and its stance for each label that could be learned."""
+    c = corpus(spark, data_dir, "id", "body", *attributes)
+    grams = F.coalesce(F.flatten("grams"), F.array().cast("array<string>")).alias("grams")
+    docs = gr.ngram_arrays(c, "body", ["id", *attributes]).select("id", *attributes, grams)
+    lab = stance_labels(spark, data_dir)
+    labelled = lab.join(docs.select(F.col("id").alias("Input_id"), "grams"), "Input_id")
+    return cl.score(cl.train(labelled, lb.LABEL_COLUMNS), docs, ["id", *attributes])
+
+
 def comment_stance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one stance model per label on the labelled comments and score every comment.
 
     Returns ``id, label_name, stance, p_against, p_neutral, p_for`` for every current
     comment and each label that has labelled examples.
     """
-    from verso.operators import classify as cl
-    from verso.session import ensure_checkpoint_dir
+    return _scored_stances(spark, data_dir)
 
-    ensure_checkpoint_dir(spark)
-    docs = gr.ngram_arrays(corpus(spark, data_dir, "id", "body"), "body", ["id"]).select(
-        "id", F.coalesce(F.flatten("grams"), F.array().cast("array<string>")).alias("grams")
-    ).checkpoint(eager=True)
-    lab = lb.consistent_labels(labels(spark, data_dir))
-    labelled = lab.join(docs.withColumnRenamed("id", "Input_id"), "Input_id").checkpoint(eager=True)
-    parts = []
-    for label in lb.LABEL_COLUMNS:
-        if labelled.where(F.col(label).isNotNull()).isEmpty():
-            continue
-        model = cl.train(labelled, label)
-        parts.append(cl.score(model, docs, ["id"], label))
-    if not parts:
-        raise ValueError("no label column has a usable row to learn from")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def comment_stance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stances per subreddit, day of posting and label, over all current comments.
+
+    A label without examples to learn from has rows too, with no stance counted.
+    """
+    scored = _scored_stances(spark, data_dir, "subreddit", "created_utc")
+    day = F.to_date(F.timestamp_seconds("created_utc")).alias("day")
+    tally = {f"n_{name}": F.count_if(F.col("stance") == stance) for name, stance in zip(["neg", "neutral", "pos"], cl.STANCES, strict=True)}
+    counts = scored.groupBy("subreddit", day, "label_name").agg(F.count(F.lit(1)).alias("n_comments"), *[n.alias(c) for c, n in tally.items()])
+    per_day = counts.groupBy("subreddit", "day").agg(
+        F.max("n_comments").alias("n_comments"), F.map_from_entries(F.collect_list(F.struct("label_name", F.struct(*tally)))).alias("told"))
+    found = lambda c: F.coalesce(F.col("told")[F.col("label_name")][c], F.lit(0)).alias(c)
+    every = per_day.withColumn("label_name", F.explode(F.array(*map(F.lit, lb.LABEL_COLUMNS))))
+    return every.select("subreddit", "day", "label_name", "n_comments", *map(found, tally))

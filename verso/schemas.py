@@ -90,4 +90,5 @@ TABLES = {
     "comments": COMMENTS,
     "submissions": SUBMISSIONS,
     "comment_labels": COMMENT_LABELS,
+    "stance_labels": COMMENT_LABELS,
 }

@@ -165,6 +165,13 @@ def answer(matches: DataFrame, mode: str | None = None, doc: str = "song_id", si
     return pages.unionByName(deep_pages(found(far.join(within, "query_id", "left_semi")), doc, size))
 
 
+def kept_pages(found: DataFrame, doc: str = "song_id", size: int = PAGE_SIZE) -> DataFrame:
+    """The requested page of every request from hits (query_id, doc, score, page_offset) that are stored."""
+    far = found.where(F.col("page_offset") > DEEP_OFFSET)
+    pages = result_pages(found.where(F.col("page_offset") <= DEEP_OFFSET), doc, size)
+    return pages if far.isEmpty() else pages.unionByName(deep_pages(far, doc, size))
+
+
 def search(index: DataFrame, requests: DataFrame, mode: str | None = None,
            doc: str = "song_id", size: int = PAGE_SIZE) -> DataFrame:
     """Answer every request with its page: ``query_id, rank, doc, score, total``."""

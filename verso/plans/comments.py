@@ -18,6 +18,7 @@ from verso.operators import index as ix
 from verso.operators import labels as lb
 from verso.operators import search as sr
 from verso.operators import validate as va
+from verso.operators.phrases import phrase_matches
 from verso.schemas import COMMENT_FIELDS
 from verso.session import ensure_parallelism, work_path
 from verso.sources import store
@@ -279,6 +280,18 @@ def comment_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return page.join(subs, "id", "left").select("query_id", "rank", "id", "subreddit", "score", "total")
 
 
+def comment_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request answered as an exact phrase, whatever its mode."""
+    words = lambda text: F.transform(X.trimmed_pieces(F.col(text)), F.lower)
+    asked = read_table(spark, data_dir, "search_requests").dropDuplicates(["query_id"]).select(
+        "query_id", F.coalesce("offset", F.lit(1)).alias("page_offset"), words("query").alias("phrase")).where("page_offset >= 1 AND size(phrase) > 0")
+    docs = corpus(spark, data_dir, "id", "body").select("id", words("body").alias("words"))
+    hits = phrase_matches(docs, asked.select("phrase").distinct())
+    found = store.write_version(spark, work_path(spark, "comments", data_dir, "phrases"), {
+        "hits": asked.join(hits, "phrase").select("query_id", "id", F.col("n_matches").alias("score"), "page_offset")})
+    return sr.kept_pages(spark.read.parquet(found + "/hits"), "id").select("query_id", "rank", "id", F.col("score").alias("n_matches"), "total")
+
+
 # --- approximate counts -------------------------------------------------------------
 
 

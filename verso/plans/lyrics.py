@@ -7,12 +7,14 @@ Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the raw tables a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from verso.functions.text import query_terms
 from verso.operators import index as ix
 from verso.operators import search as sr
 from verso.operators import validate as va
+from verso.operators.spelling import close_spellings
 from verso.sources import store
 from verso.sources.tables import read_table
 from verso.session import work_path
@@ -193,6 +195,21 @@ def search_term_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.term_demand(index_postings(spark, data_dir), sr.normalize_requests(requests(spark, data_dir)))
 
 
+def search_spelling_suggestions(spark: SparkSession, data_dir: str, most: int = 5) -> DataFrame:
+    """For each searched term that no song has, the closest spellings that would find songs.
+
+    Only tokens that a search can reach are suggested: as a query, they give just themselves.
+    """
+    tokens = index_postings(spark, data_dir).groupBy("token").agg(F.count(F.lit(1)).alias("n_songs"))
+    reqs = sr.answerable(sr.normalize_requests(requests(spark, data_dir)))
+    unknown = sr.request_terms(reqs).select("term").distinct().join(tokens, F.col("term") == F.col("token"), "left_anti")
+    reachable = tokens.where(query_terms("token") == F.array("token"))
+    close = close_spellings(unknown, reachable).join(reachable, "token")
+    order = Window.partitionBy("term").orderBy("distance", F.desc("n_songs"), "token")
+    return close.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
+        "term", "rank", F.col("token").alias("suggestion"), "distance", "n_songs")
+
+
 def answer_and_keep(spark: SparkSession, data_dir: str) -> str:
     """Answer every request with its own page and keep its matches for later pages; return the store version.
 

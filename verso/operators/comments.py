@@ -26,29 +26,27 @@ def _pick(df: DataFrame, key: str, order_key: F.Column, columns: list[str] | Non
     return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+def latest_first() -> F.Column:
+    """Orders versions of a comment: greatest ``retrieved_on``, then higher ``score``, then ``body``
+    in code-point order with null last."""
+    return F.struct(-F.col("retrieved_on"), -F.col("score").cast("bigint"), F.col("body").isNull(), F.col("body"))
+
+
+def earliest_first() -> F.Column:
+    """Orders versions of a comment: smallest ``retrieved_on``, then lower ``score``, then ``body``
+    in code-point order with null last."""
+    return F.struct(F.col("retrieved_on"), F.col("score").cast("bigint"), F.col("body").isNull(), F.col("body"))
+
+
 def latest_versions(comments: DataFrame, key: str = "id", columns: list[str] | None = None) -> DataFrame:
-    """One row per id: greatest ``retrieved_on``, then higher ``score``, then ``body`` in
-    code-point order with null last. The chosen row's ``columns`` (default all) are kept
-    unchanged; only they and the ordering columns are read and shuffled."""
-    order_key = F.struct(
-        (-F.col("retrieved_on")).alias("a"),
-        (-F.col("score").cast("bigint")).alias("b"),
-        F.col("body").isNull().alias("c"),
-        F.col("body").alias("d"),
-    )
-    return _pick(comments, key, order_key, columns)
+    """One row per id, the first by ``latest_first``. The chosen row's ``columns`` (default all) are
+    kept unchanged; only they and the ordering columns are read and shuffled."""
+    return _pick(comments, key, latest_first(), columns)
 
 
 def first_versions(comments: DataFrame, key: str = "id") -> DataFrame:
-    """One row per id: smallest ``retrieved_on``, then lower ``score``, then ``body`` in
-    code-point order with null last (a comment's first crawl)."""
-    order_key = F.struct(
-        F.col("retrieved_on").alias("a"),
-        F.col("score").cast("bigint").alias("b"),
-        F.col("body").isNull().alias("c"),
-        F.col("body").alias("d"),
-    )
-    return _pick(comments, key, order_key)
+    """One row per id: a comment's first crawl, by ``earliest_first``."""
+    return _pick(comments, key, earliest_first())
 
 
 def latest_submissions(submissions: DataFrame) -> DataFrame:

@@ -168,4 +168,4 @@ def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     digest = F.xxhash64("text", F.length("text"))
     hits = benchmark_hits(docs.select(digest.alias("doc_id"), "text"), items).where("n_hit > 0").select(F.col("doc_id").alias("hit")).distinct()
-    return docs.join(hits, digest == F.col("hit"), "left_anti")
+    return docs.join(hits, F.xxhash64(docs["text"], F.length(docs["text"])) == hits["hit"], "left_anti")

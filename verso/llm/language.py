@@ -9,7 +9,7 @@ Features are the shares of hashed three-byte patterns of letters in the whole te
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -165,13 +165,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
 
 
-def known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language: those without a letter go.
+def known_language(docs: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the ``wanted`` languages, by default in any.
 
-    Learned from the ``lang`` column of the rows themselves; if it teaches nothing, the letters
-    alone decide. All columns stay as they are.
+    Learned from the ``lang`` column of the rows themselves, but decided by the text alone. Texts
+    without a letter go. If nothing can be learned, the letters alone decide. All columns stay as
+    they are.
     """
     model = fit(docs.select("doc_id", "text", "lang"))
     if model is None:
         return docs.where(_has_letter(F.col("text")))
-    return docs.where(predicted(F.col("text"), model)["lang"] != UNKNOWN)
+    lang = predicted(F.col("text"), model)["lang"]
+    return docs.where(lang != UNKNOWN if wanted is None else lang.isin(*wanted))

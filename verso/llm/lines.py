@@ -86,29 +86,40 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["template", "who", "line", "weight"])
 
 
+def _without(docs: DataFrame) -> DataFrame:
+    """``docs`` as one struct ``doc``, so their columns clash with no other, with the text that is left and ``dropped``."""
+    who = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    found = keep(docs.select(who.alias("who"), "text").mapInArrow(_templates, "template long, who long, line int, weight int"), "templates")
+    recurring = found.groupBy("template").agg(F.min("who").alias("keeper"), F.max("who").alias("last"), F.sum("weight").alias("weight")).where(f"keeper < last AND weight >= {SHORT_ROWS}").select(F.col("template").alias("of"), "keeper")
+    gone = found.join(recurring, F.col("template") == F.col("of")).where("who > keeper").groupBy("who").agg(F.collect_set("line").alias("gone")).select(F.col("who").alias("from"), "gone")
+    joined = docs.select(who.alias("who"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")).join(gone, F.col("who") == F.col("from"), "left")
+    old = F.col("doc")["text"]
+    left = F.filter(F.split(old, "\n", -1), lambda x, i: ~F.array_contains("gone", i))
+    text = F.when(F.col("gone").isNull(), old).otherwise(F.array_join(left, "\n"))
+    return joined.select("doc", text.alias("text"), F.coalesce(F.size("gone"), F.lit(0)).alias("dropped"))
+
+
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, any others) without lines that an earlier document has, and ``lines_dropped``.
 
     Earlier means a smaller doc_id; a row without an id is told by its text. Rows with the same
     id count as one document, and a line repeated within one document stays. A line of fewer than
     ``LEAST_WORDS`` words goes if at least ``SHORT_ROWS`` rows hold it. Null and empty texts stay
-    as they are.
+    as they are. A column ``lines_dropped`` that was there before is replaced.
     """
-    who = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    found = keep(docs.select(who.alias("who"), "text").mapInArrow(_templates, "template long, who long, line int, weight int"), "templates")
-    recurring = found.groupBy("template").agg(F.min("who").alias("keeper"), F.max("who").alias("last"), F.sum("weight").alias("weight")).where(f"keeper < last AND weight >= {SHORT_ROWS}").select(F.col("template").alias("of"), "keeper")
-    gone = found.join(recurring, F.col("template") == F.col("of")).where("who > keeper").groupBy("who").agg(F.collect_set("line").alias("gone_lines")).select(F.col("who").alias("gone_from"), "gone_lines")
-    inputs = [docs[c] for c in docs.columns if c != "text"]
-    left = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("gone_lines", i))
-    joined = docs.join(gone, who == F.col("gone_from"), "left")
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    return joined.select(*inputs, text.alias("text"), F.coalesce(F.size("gone_lines"), F.lit(0)).alias("lines_dropped"))
+    others = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("text", "lines_dropped")]
+    return _without(docs).select(*others, "text", F.col("dropped").alias("lines_dropped"))
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without recurring lines, with the same columns; rows of which no word is left go."""
-    left = drop_recurring_lines(docs).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"\S"))
-    return left.select(*docs.columns)
+    """``docs`` without recurring lines, with the same columns.
+
+    Where these are more than half of a text, it is a copy of other documents rather than one with
+    lines in common. It stays whole, as a search for near duplicates can only tell a copy by all its text.
+    """
+    copy = 2 * F.length("text") < F.length(F.col("doc")["text"])
+    text = F.when(copy, F.col("doc")["text"]).otherwise(F.col("text"))
+    return _without(docs).select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ All that follows keeps groups of copies from growing into all their pairs:
 3. Where a hub's keys hold different components, the texts outside its main one are compared
    with all texts of the hub, on their full sets and in blocks of bounded size. A block counts
    what its sets have in common by matrix products and passes on only how its texts hang
-   together, so texts that are nearly similar enough cost no rows. No link is lost.
+   together, so texts that are nearly similar enough cost no rows. This step loses no link.
 """
 
 from __future__ import annotations
@@ -309,4 +309,4 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     A row without an id stays, as nothing can name it.
     """
     gone = near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")

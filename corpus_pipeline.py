@@ -17,10 +17,13 @@ from verso.llm.neardup import one_of_each_group
 from verso.llm.packing import VOCABULARY, pack
 from verso.llm.tables import keep, table
 
+# Languages to keep, as the documents name them; None keeps all.
+LANGUAGES: list[str] | None = None
+
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in some language."""
-    return known_language(docs)
+    """Documents in one of the wanted languages, as their text tells."""
+    return known_language(docs, LANGUAGES)
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,17 +109,6 @@ def test_approx_distinct_within_five_percent(spark, sf001):
         assert abs(r.e - 200000 / 3) <= 0.05 * 200000 / 3
 
 
-def test_heavy_hitters_exact_set(spark):
-    rnd = random.Random(11)
-    words = [f"w{int(rnd.paretovariate(1.2))}" for _ in range(20000)]
-    df = spark.createDataFrame([(w,) for w in words], "gram string").repartition(6)
-    got = {r["item"]: r["count"] for r in sk.heavy_hitters(df, "gram", 0.01).collect()}
-    counts = {}
-    for w in words:
-        counts[w] = counts.get(w, 0) + 1
-    assert got == {w: c for w, c in counts.items() if c >= 0.01 * len(words)}
-
-
 def test_gram_counts_match_brute_force(spark):
     from verso.operators import grams as gr
     from tests.test_text import brute_clean

@@ -147,3 +147,18 @@ def test_song_token_csv_keeps_case_and_punctuation(spark):
     write_csv(src, f"{d}/t.csv")
     got = read_csv(spark, f"{d}/t.csv", SONG_TOKEN)
     assert sorted(got.collect(), key=str) == sorted(src.collect(), key=str)
+
+
+def test_a_csv_file_is_split_unless_a_field_spans_lines(spark):
+    d = fresh()
+    rows = [(i, f'say "{i}", \r{"" if i else "then leave"}') for i in range(3000)]
+    write_csv(spark.createDataFrame(rows, ARTIST).coalesce(1), f"{d}/a.csv")
+    write_csv(spark.createDataFrame([*rows, (9999, "two\nlines")], ARTIST).coalesce(1), f"{d}/b.csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        split, whole = (read_csv(spark, f"{d}/{name}.csv", ARTIST) for name in "ab")
+        assert split.rdd.getNumPartitions() > 4 and whole.rdd.getNumPartitions() == 1
+        assert sorted(map(tuple, split.collect())) == rows and sorted(map(tuple, whole.collect())) == [*rows, (9999, "two\nlines")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -6,22 +6,13 @@
   Zipf-shaped key cost a few bytes each. With ``lg_k = 14`` the relative standard error
   of a large group is about 0.8%, so a 5% bound holds with a margin of six standard
   errors. Sketches merge map-side, so a hot group is combined before the shuffle.
-* ``heavy_hitters`` finds every item that makes up at least ``phi`` of all uses. Each
-  task counts its own items and keeps only those above ``theta`` of its own row count
-  (a count dropped there is at most ``theta`` of that task's rows), so the shuffle
-  carries at most ``1/theta`` items per task. Summed, every true heavy hitter scores at
-  least ``phi - theta``; that candidate set has at most ``1/(phi - theta)`` items, a
-  proven bound, so it is broadcast and the candidates are recounted exactly.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verso.session import ensure_checkpoint_dir
-
 DEFAULT_LG_K = 14
 
 
@@ -30,41 +21,3 @@ def approx_distinct(df: DataFrame, group: str, value: str, out: str, lg_k: int =
     return df.groupBy(group).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).cast("double").alias(out)
     )
-
-
-def _local_heavy(theta: float):
-    def run(batches):
-        counts: dict = {}
-        n = 0
-        for pdf in batches:
-            vc = pdf["item"].value_counts(sort=False)
-            n += int(vc.sum())
-            for k, c in vc.items():
-                counts[k] = counts.get(k, 0) + int(c)
-        limit = theta * n
-        kept = [(k, c) for k, c in counts.items() if c > limit]
-        if kept:
-            yield pd.DataFrame(kept, columns=["item", "n"])
-
-    return run
-
-
-def heavy_hitters(items: DataFrame, col: str, phi: float, theta: float | None = None) -> DataFrame:
-    """Items with at least ``phi`` of all uses: ``(item, count)`` with exact counts.
-
-    ``items`` has one row per use. ``theta`` (default ``phi / 20``) sets the per-task
-    pruning level and so the shuffle size; results are exact whatever its value. The
-    uses are checkpointed once to the shared folder, since they are read three times.
-    """
-    theta = theta if theta is not None else phi / 20
-    ensure_checkpoint_dir(items.sparkSession)
-    uses = items.select(F.col(col).alias("item")).where(F.col("item").isNotNull()).checkpoint(eager=True)
-    total = uses.count()
-    local = uses.mapInPandas(_local_heavy(theta), "item string, n long")
-    candidates = (
-        local.groupBy("item").agg(F.sum("n").alias("est"))
-        .where(F.col("est") >= (phi - theta) * total)
-        .select("item")
-    )
-    exact = uses.join(F.broadcast(candidates), "item").groupBy("item").agg(F.count(F.lit(1)).alias("count"))
-    return exact.where(F.col("count") >= phi * total)

@@ -226,6 +226,8 @@ def test_license_notices_need_no_other_hint(spark):
         "Released under CC0 1.0": "cc0-1.0", "Distributed under BSD 3-Clause": "bsd-3-clause", "WTFPL version 2": "wtfpl", "CeCILL 2.1": "cecill-2.1",
         "proprietary and confidential": "proprietary", "all\nrights reserved": "proprietary", "in the public\ndomain": "public-domain",
         "Creative\nCommons Attribution 4.0": "cc-by-4.0", "the Expat License": "mit", "X11 licence": "mit",
+        "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache-2.0", "SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+        "released under MIT": "mit", "ODbL 1.0": "odbl-1.0",
         "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
     }
     got = licenses.scan(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).orderBy("doc_id").collect()

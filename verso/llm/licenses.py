@@ -41,6 +41,7 @@ VERSIONED = [
     ("gfdl", "free documentation", "gnu free documentation licen[cs]e", "1.1 1.2 1.3"),
     ("apache", "apache ", "apache (?:software )?licen[cs]e", "1.0 1.1 2.0"),
     ("mpl", "mozilla", "mozilla public licen[cs]e", "1.0 1.1 2.0"),
+    ("mpl", "mpl ", "mpl", "1.0 1.1 2.0"),
     ("epl", "eclipse", "eclipse public licen[cs]e", "1.0 2.0"),
     ("eupl", "european union public", "european union public licen[cs]e", "1.0 1.1 1.2"),
     ("cddl", "development and distribution", "common development and distribution licen[cs]e", "1.0 1.1"),
@@ -49,7 +50,7 @@ VERSIONED = [
     ("artistic", "artistic licen", "artistic licen[cs]e", "1.0 2.0"),
     ("bsl", "boost software", "boost software licen[cs]e", "1.0"),
     ("ofl", "open font", "(?:sil )?open font licen[cs]e", "1.0 1.1"),
-    ("odbl", "open database", "open database licen[cs]e", "1.0"),
+    ("odbl", "odbl", "odbl", "1.0"),
     ("cecill", "cecill", "cecill(?: free software)?(?: licen[cs]e)?", "1.0 1.1 2.0 2.1"),
     ("lppl", "latex", "latex project public licen[cs]e", "1.0 1.1 1.2 1.3"),
     ("zpl", "zope", "zope public licen[cs]e", "1.1 2.0 2.1"),
@@ -64,6 +65,9 @@ VERSIONED = [
 # Notices without a version: label, keyword, pattern.
 PLAIN = [
     *(("mit", f"{name} licen", f"(?:the )?{name} licen[cs]e") for name in ("mit", "expat", "x11")),
+    ("mit", "identifier mit", "spdx license identifier mit"),
+    ("mit", "under mit", "under mit"),
+    ("apache-2.0", "apache 2 0", "apache 2 0"),
     ("mit", "permission is hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("bsd", "bsd licen", "(?:new |modified |simplified |original )?bsd licen[cs]e"),
     ("bsd-2-clause", " clause", "(?:bsd 2|2|two) clause(?: bsd)?(?: licen[cs]e)?"),

@@ -31,6 +31,7 @@ CASES = [
     (L.index_postings_ordered, LS.POSTINGS_ORDERED_SQL),
     (L.index_drop_report, LS.DROP_REPORT_SQL),
     (L.duplicate_title_groups, LS.DUPLICATE_TITLES_SQL),
+    (L.similar_songs, LS.SIMILAR_SONGS_SQL),
     (L.artist_key_check, LS.ARTIST_KEY_SQL),
     (L.song_key_check, LS.SONG_KEY_SQL),
     (L.song_token_key_check, LS.SONG_TOKEN_KEY_SQL),

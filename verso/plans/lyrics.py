@@ -14,6 +14,7 @@ from verso.functions.text import query_terms
 from verso.operators import index as ix
 from verso.operators import search as sr
 from verso.operators import validate as va
+from verso.operators.similar import most_similar
 from verso.operators.spelling import close_spellings
 from verso.sources import store
 from verso.sources.tables import read_table
@@ -379,6 +380,12 @@ def duplicate_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every song, the ten songs whose lyrics are most like its own."""
+    found = most_similar(index_postings(spark, data_dir), "song_id")
+    return found.select(F.col("doc").alias("song_id"), "rank", F.col("other").alias("similar_song_id"), "similarity")
+
+
 def artist_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return va.key_report(read_table(spark, data_dir, "artist"), ["artist_id"])
 

@@ -180,3 +180,14 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'song_token', CAST(song_id AS VARCHAR) || '|' || token, 'token', length(token)
             FROM song_token WHERE length(token) > 255)
 """
+
+SIMILAR_SONGS_SQL = _with(INDEX_CTE, """
+v AS (SELECT song_id, token, tfidf AS w FROM idx WHERE tfidf <> 0),
+len AS (SELECT song_id, sqrt(SUM(w * w)) AS l FROM v GROUP BY song_id),
+dot AS (SELECT a.song_id, b.song_id AS similar_song_id, SUM(a.w * b.w) AS d
+        FROM v a JOIN v b ON a.token = b.token AND a.song_id <> b.song_id GROUP BY ALL),
+sim AS (SELECT dot.song_id, similar_song_id, d / (x.l * y.l) AS similarity
+        FROM dot JOIN len x ON x.song_id = dot.song_id JOIN len y ON y.song_id = similar_song_id),
+near AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY song_id ORDER BY round(similarity, 6) DESC, similar_song_id) AS rank
+         FROM sim WHERE round(similarity, 6) > 0)
+""") + "SELECT song_id, rank, similar_song_id, similarity FROM near WHERE rank <= 10"

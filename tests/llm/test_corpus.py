@@ -165,6 +165,44 @@ def test_quanta_are_served_once_and_in_turn_beyond_64_bits():
             assert at.tolist() == exact
 
 
+def packed(spark, rows, **options):
+    """(source, start, length, place) of all pieces in their order, in sequences of 128 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(6)
+    got = packing.pack(docs, path, sequence=128, quantum=16, **options).toPandas()
+    got["place"] = got.sequence_id * 128 + got.offset
+    got = got.sort_values("place")
+    assert (got.place.to_numpy() == np.concatenate([[0], got.length.cumsum()[:-1]])).all()
+    pieces = got.sort_values(["doc_id", "start"])
+    by_doc = pieces.groupby("doc_id").length
+    assert (by_doc.transform("sum") == pieces.doc_tokens).all() and by_doc.ngroups == len(rows)
+    assert (by_doc.cumsum() - pieces.length == pieces.start).all()
+    return got
+
+
+def test_thousands_of_sources_keep_to_their_shares(spark):
+    r = random.Random(6)
+    size = lambda s: 9000 if s == 0 else 900 if s < 10 else r.randint(1, 40)
+    rows = [(s, "a " * size(s), f"site{s}") for s in range(3000)]
+    rows += [(3000 + s, "b " * r.randint(1, 30), f"site{s}") for s in range(0, 3000, 3)]
+    got = packed(spark, rows)
+    total, small = got.length.sum(), ~got.source.isin([f"site{s}" for s in range(10)])
+    for part in [got.source == f"site{s}" for s in range(10)] + [small]:
+        served = (got.length * part).cumsum()
+        due = served.iloc[-1] * (got.place + got.length) / total
+        assert (served - due).abs().max() <= 3 * 16
+
+
+def test_given_shares_fill_every_window_until_a_source_runs_dry(spark):
+    rows = [(i, "a " * 400, "web" if i % 10 else "books") for i in range(100)]
+    got = packed(spark, rows, shares={"web": 0.5, "books": 0.5})
+    books = got[got.source == "books"]
+    end = (books.place + books.length).max()
+    early = got[got.place < end]
+    served = (early.length * (early.source == "books")).cumsum()
+    assert (served - (early.place + early.length) / 2).abs().max() <= 2 * 16 and end < 0.3 * got.length.sum()
+
+
 def test_shards_differ_by_one_row_and_few_rows_move(docs, rows, nothing):
     got = sharding.shard(docs, 4).toPandas()
     sizes = got.groupby("shard").slot.agg(["count", "max", "nunique"])

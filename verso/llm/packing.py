@@ -3,11 +3,15 @@
 Each source is a queue of tokens. Deficit round-robin serves the queues a quantum at a
 time: with every window a queue is owed tokens by its share of the corpus, it is served
 when half a quantum is owed, and what it is owed or has had too much carries over to the
-next window. Because the shares are those of the corpus, all queues run dry together and
-every token is packed. The k-th quantum of a queue of n is served at time (2k + 1) / 2n, so
+next window. Unless targets are given, the shares are those of the corpus, so all queues run dry
+together. The k-th quantum of a queue that is due n of them is served at time (2k + 1) / 2n, so
 its place among all quanta follows from the queues' lengths alone: each task places its own
 documents, and deficits carry across tasks without any of them waiting for another.
 
+There may be millions of sources. Those with the same number of quanta form one stream, to which each
+gives a quantum in turn, and the streams are what is served. Streams are few: ``g`` different numbers
+of quanta take at least ``g * g / 2`` quanta.
+
 Steps: tokenize once and store the ids; sum the tokens of each source in each task's
 output; turn these sums into the place where each task's documents start in their queue;
 cut the stored documents into pieces. Only lengths are shuffled.
@@ -19,6 +23,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
@@ -34,7 +39,6 @@ from verso.llm.textbytes import slices
 SEQUENCE = 2048
 QUANTUM = 256
 END = 1  # id that ends each document
-MAX_QUEUES = 1024  # sources beyond the largest 1023 share the last queue
 VOCABULARY = "byte_bpe_50k.json"
 
 # The vocabulary's way to split text into pieces, without backtracking.
@@ -84,38 +88,74 @@ def _tokenize(path: str):
     return run
 
 
-def served_before(k: np.ndarray, queue: np.ndarray, lengths: np.ndarray, quantum: int) -> np.ndarray:
+@dataclass(frozen=True)
+class Streams:
+    """Queues joined into streams: ``queues`` of them with ``quanta`` each, the last ones holding ``last`` tokens in all.
+
+    ``pace`` is how many quanta the stream is due while the whole corpus is served.
+    """
+
+    queues: np.ndarray
+    quanta: np.ndarray
+    last: np.ndarray
+    pace: np.ndarray
+    quantum: int
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return (self.quanta - 1) * self.queues * self.quantum + self.last
+
+
+def served_before(k: np.ndarray, queue: np.ndarray, lengths: np.ndarray, quantum: int, pace: np.ndarray | None = None) -> np.ndarray:
     """Tokens that all queues have been served when the k-th quantum of ``queue`` is.
 
-    ``lengths`` are the queues' tokens. Of quanta due at the same time the lower queue's
-    comes first. The products may pass 64 bits: the quotient is then estimated, and its
-    remainder, which fits, corrects it.
+    ``lengths`` are the queues' tokens, and ``pace`` their due quanta if not as many as they
+    have. Of quanta due at the same time the lower queue's comes first. The products may pass 64
+    bits: the quotient is then estimated, and its remainder, which fits, corrects it.
     """
     n = -(-lengths // quantum)
-    own, odd, total = n[queue], 2 * k + 1, np.zeros(len(k), dtype=np.int64)
+    pace = n if pace is None else pace
+    own, odd, total = pace[queue], 2 * k + 1, np.zeros(len(k), dtype=np.int64)
     for other in np.flatnonzero(n):
-        times = (odd.astype(np.longdouble) * n[other] / own).astype(np.int64)
+        due = odd.astype(np.longdouble) * pace[other] / own
+        dry = due > 2 * n[other] + 1
+        times = np.where(dry, 0, due).astype(np.int64)
         with np.errstate(over="ignore"):
-            rest = odd * n[other] - times * own
+            rest = odd * pace[other] - times * own
         times += rest // own
         times -= (rest % own == 0) & (other >= queue)  # due at the same time, but later
-        total += np.minimum(np.minimum((times + 1) // 2, n[other]) * quantum, lengths[other])
+        total += np.where(dry, lengths[other], np.minimum(np.minimum((times + 1) // 2, n[other]) * quantum, lengths[other]))
     return total
 
 
-def cut(start: np.ndarray, n: np.ndarray, queue: np.ndarray, lengths: np.ndarray, quantum: int, sequence: int):
+def _by_quantum(start: np.ndarray, end: np.ndarray, quantum: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut ranges at multiples of ``quantum``: (range, quantum, start, end) of each part."""
+    first = start // quantum
+    count = (end - 1) // quantum - first + 1
+    of = np.repeat(np.arange(len(start)), count)
+    k = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count) + first[of]
+    return of, k, np.maximum(start[of], k * quantum), np.minimum(end[of], (k + 1) * quantum)
+
+
+def cut(start: np.ndarray, n: np.ndarray, place: np.ndarray, last_before: np.ndarray, streams: Streams, sequence: int):
     """Pieces of documents that take ``[start, start + n)`` of their queue.
 
-    Returns (document, start in it, length, place among all tokens); no piece crosses a
-    sequence's end, and neighbours in the same sequence are one piece.
+    ``place`` is how many queues come before a document's own, over all streams, and
+    ``last_before`` what their last quanta hold. Returns (document, start in it, length, place among
+    all tokens); no piece crosses a sequence's end, and neighbours in the same sequence are one piece.
     """
-    first, last = start // quantum, (start + n - 1) // quantum
-    count = last - first + 1
-    doc = np.repeat(np.arange(len(start)), count)
-    k = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count) + first[doc]
-    a = np.maximum(start[doc], k * quantum)
-    b = np.minimum(start[doc] + n[doc], (k + 1) * quantum)
-    at = served_before(k, queue[doc], lengths, quantum) + a - k * quantum
+    quantum = streams.quantum
+    queues, last = (np.cumsum(x) - x for x in (streams.queues, streams.last))
+    stream = np.searchsorted(queues, place, side="right") - 1
+    ahead, ahead_last = place - queues[stream], last_before - last[stream]
+    doc, k, a, b = _by_quantum(start, start + n, quantum)
+    own = stream[doc]
+    turn = np.where(k == streams.quanta[own] - 1, ahead_last[doc], ahead[doc] * quantum)
+    x = k * streams.queues[own] * quantum + turn + a - k * quantum  # where the part starts in its stream
+    part, k, y, end = _by_quantum(x, x + b - a, quantum)
+    at = served_before(k, own[part], streams.lengths, quantum, streams.pace) + y - k * quantum
+    doc, a = doc[part], a[part] + y - x[part]
+    b = a + end - y
     split = np.flatnonzero(at // sequence != (at + b - a - 1) // sequence)  # quanta are shorter than sequences
     middle = a[split] + sequence - at[split] % sequence
     doc, a, b, at = (np.concatenate(x) for x in (
@@ -129,11 +169,11 @@ def cut(start: np.ndarray, n: np.ndarray, queue: np.ndarray, lengths: np.ndarray
     return doc[head], a[head] - start[doc[head]], b[tail] - a[head], at[head]
 
 
-def _pieces(lengths: np.ndarray, quantum: int, sequence: int):
+def _pieces(streams: Streams, sequence: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
-            start, n, queue = (batch.column(c).to_numpy().astype(np.int64) for c in ("start", "n", "number"))
-            doc, a, length, at = cut(start, n, queue, lengths, quantum, sequence)
+            start, n, place, last_before = (batch.column(c).to_numpy().astype(np.int64) for c in ("start", "n", "place", "last_before"))
+            doc, a, length, at = cut(start, n, place, last_before, streams, sequence)
             ids = [np.frombuffer(x, dtype=np.uint16).astype("<u4") for x in batch.column("ids").to_pylist()]
             crc = [zlib.crc32(ids[d][x: x + y]) for d, x, y in zip(doc.tolist(), a.tolist(), length.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
@@ -145,34 +185,59 @@ def _pieces(lengths: np.ndarray, quantum: int, sequence: int):
     return run
 
 
-def pack(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, quantum: int = QUANTUM) -> DataFrame:
+def _in_order(queues: DataFrame) -> DataFrame:
+    """``queues`` with ``place``, how many come before each, and ``last_before``, the sum of their ``last``.
+
+    They are sorted over all tasks. Each slice adds up its own, and then what the slices before it hold.
+    """
+    order = ["target", "quanta", "queue"]
+    sliced = keep(queues.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "queues")
+    before = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+    sums = sliced.groupBy("slice").agg(F.count(F.lit(1)).alias("rows"), F.sum("last").alias("held"))
+    slices_before = before().orderBy("slice")  # one row for each slice
+    sums = sums.select(F.col("slice").alias("of"), total("rows", slices_before).alias("rows"), total("held", slices_before).alias("held"))
+    here = before("slice").orderBy(*order)
+    return sliced.withColumn("n_here", total(F.lit(1), here)).withColumn("last_here", total("last", here)).join(
+        F.broadcast(sums), F.col("slice") == F.col("of")).select(
+        "queue", (F.col("n_here") + F.col("rows")).alias("place"), (F.col("last_here") + F.col("held")).alias("last_before"))
+
+
+def pack(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, quantum: int = QUANTUM, shares: dict[str, float] | None = None) -> DataFrame:
     """Pieces of ``docs`` (doc_id, text, source) with their place in the packed sequences.
 
     Every token of every row lies in exactly one piece, also of repeated rows and repeated
     or null ids; a null or empty text is its end token alone. A null source is a queue of its
     own. Only the last sequence needs padding. An empty table gives no pieces. Other columns
     are ignored. ``vocabulary`` is the path of a ``tokenizers`` file on every machine.
+
+    ``shares`` gives sources another share of each window than they have of all tokens; the others
+    keep theirs, and what a window holds is in proportion. Once a source runs dry the rest fill
+    the windows in the same proportion.
     """
     if not 0 < quantum < sequence:
         raise ValueError("a quantum is shorter than a sequence")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"), F.col("source").cast("string").alias("queue"))
     tokens = keep(rows.mapInArrow(_tokenize(vocabulary), "doc_id long, queue string, part int, start long, n long, ids binary"), "tokens")
     parts = tokens.groupBy("part", "queue").agg(F.sum("n").alias("n"))
-    largest = parts.groupBy("queue").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "queue").limit(MAX_QUEUES - 1).collect()
-    if not largest:
-        largest = [(None, 0)]
-    numbers = docs.sparkSession.createDataFrame([(r[0], i) for i, r in enumerate(largest)], "name string, number int")
-    numbered = parts.join(F.broadcast(numbers), F.col("queue").eqNullSafe(F.col("name")), "left").select(
-        "part", "queue", "n", F.coalesce("number", F.lit(MAX_QUEUES - 1)).alias("number"))
-    before = Window.partitionBy("number").orderBy("part", "queue").rowsBetween(Window.unboundedPreceding, -1)
-    bases = keep(numbered.select(F.col("part").alias("of_part"), F.col("queue").alias("of_queue"), "number", "n",
-                                 F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")), "bases")
-    lengths = np.zeros(MAX_QUEUES, dtype=np.int64)
-    for number, n in bases.groupBy("number").agg(F.sum("n")).collect():  # at most MAX_QUEUES rows
-        lengths[number] = n
-    placed = tokens.join(bases.drop("n"), (F.col("part") == F.col("of_part")) & F.col("queue").eqNullSafe(F.col("of_queue"))).select(
-        "doc_id", "queue", (F.col("start") + F.col("base")).alias("start"), "n", "number", "ids")
-    return placed.mapInArrow(_pieces(lengths, quantum, sequence), "doc_id long, start long, length long, ids_crc32 long, "
+    quanta = F.ceil(F.col("n") / quantum)
+    target = F.create_map(*[F.lit(x) for item in shares.items() for x in item])[F.col("queue")] if shares else F.lit(None)
+    queues = parts.groupBy("queue").agg(F.sum("n").alias("n")).select(
+        "queue", target.cast("double").alias("target"), quanta.alias("quanta"), (F.col("n") - (quanta - 1) * quantum).alias("last"))
+    found = queues.groupBy("target", "quanta").agg(F.count(F.lit(1)), F.sum("last")).orderBy("target", "quanta").collect()  # one row a stream
+    count, held, last = (np.array([r[i] for r in found], dtype=np.int64) for i in (2, 1, 3))
+    due = -(-((held - 1) * count * quantum + last) // quantum)
+    pace = [d if r[0] is None else max(1, round(r[0] * r[2] * int(due.sum()))) for r, d in zip(found, due.tolist(), strict=True)]
+    streams = Streams(count, held, last, np.array(pace, dtype=np.int64), quantum)
+
+    before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each task
+    based = parts.select("part", "queue", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    places = _in_order(queues).withColumnRenamed("queue", "name")
+    bases = keep(based.join(places, F.col("queue").eqNullSafe(F.col("name"))).select(
+        F.col("part").alias("of_part"), F.col("queue").alias("of_queue"), "base", "place", "last_before"), "bases")
+    placed = tokens.join(bases, (F.col("part") == F.col("of_part")) & F.col("queue").eqNullSafe(F.col("of_queue"))).select(
+        "doc_id", "queue", (F.col("start") + F.col("base")).alias("start"), "n", "place", "last_before", "ids")
+    return placed.mapInArrow(_pieces(streams, sequence), "doc_id long, start long, length long, ids_crc32 long, "
                              "doc_tokens long, sequence_id long, offset long, source string")
 
 

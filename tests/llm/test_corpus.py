@@ -272,6 +272,25 @@ def test_license_notices_need_no_other_hint(spark):
     assert [{n.label for n in r.notices} for r in got] == [{label} for label in notices.values()]
 
 
+def test_license_notices_match_all_rules_and_all_pairs(spark):
+    r = random.Random(2)
+    names = ["gnu general public license", "version 3", "v2 0", "licensed under the", "apache license", "mit license", "cc by", "sa", "4 0", "2 0", "bsd", "3 clause", "license", "lgpl", "word", "under mit"]
+    texts = [" ".join(r.choices(names, k=r.randint(1, 40))) for _ in range(60)]
+    got = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in got:
+        line, found = texts[row.doc_id] + " ", []
+        for _, pattern, label, priority in licenses.rules():
+            found += [(line[: m.start()].count(" "), m[0].count(" "), priority, label) for m in re.finditer(pattern, line)]
+        inside = lambda d, e: e[0] <= d[0] and e[0] + e[1] >= d[0] + d[1] and (e[2], e[1]) > (d[2], d[1])
+        assert sorted((d["first"], d["n"], d["priority"], d["label"]) for d in row.notices) == sorted(d for d in found if not any(inside(d, e) for e in found))
+
+
+def test_ten_thousand_notices_in_one_text(spark):
+    text = "word released under the mit license " * 10000
+    row = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()[0]
+    assert [(p["first"], p["n"]) for p in row.phrases] == [(6 * i + 4, 2) for i in range(10000)] and len(row.notices) == 10000
+
+
 def test_held_out_languages_and_toxicity(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "lang").where("lang IS NOT NULL")

@@ -19,6 +19,8 @@ from verso.llm.tables import table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+MARK = "\x01"  # no word holds it
+PRIORITIES = 4
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Phrases that are always reported, wherever their words stand one after another.
@@ -111,10 +113,33 @@ def _words(text: Column) -> Column:
 
 def places(text: Column, pattern: Column) -> Column:
     """(first, n): the first word, from 0, and the number of words of each match in order."""
-    between = F.transform(F.split(text, pattern, -1), _words)
+    marked = F.split(F.regexp_replace(text, pattern, F.lit(f"{MARK}$0")), " ")
+    firsts = F.filter(F.transform(marked, lambda word, i: F.when(F.startswith(word, F.lit(MARK)), i)), lambda i: i.isNotNull())
     matched = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), _words)
-    total = lambda x: F.aggregate(x, F.lit(0), lambda a, b: a + b)
-    return F.transform(matched, lambda n, i: F.struct((total(F.slice(between, 1, i + 1)) + total(F.slice(matched, 1, i))).alias("first"), n.alias("n")))
+    return F.zip_with(firsts, matched, lambda first, n: F.struct(first.alias("first"), n.alias("n")))
+
+
+def outermost(found: Column) -> Column:
+    """The detections (label, priority, first, n) that no better one contains.
+
+    One pass in the order of their first words, the longest first. ``reach`` has, for each priority,
+    where the farthest detection of this or a higher one ends; whatever ends before that is inside it.
+    """
+    ordered = F.array_sort(F.transform(found, lambda d: F.struct(
+        d["first"].alias("first"), (-d["n"]).alias("less"), (-d["priority"]).alias("under"), d["label"].alias("label"))))
+    place = lambda d: F.struct(d["first"], d["less"], d["under"])
+    nothing = F.struct(
+        F.array().cast("array<struct<label:string,priority:int,first:int,n:int>>").alias("kept"), F.array_repeat(F.lit(-1), PRIORITIES + 1).alias("reach"),
+        F.lit(None).cast("struct<first:int,less:int,under:int>").alias("last"), F.lit(False).alias("stays"))
+
+    def add(so_far: Column, d: Column) -> Column:
+        end = d["first"] - d["less"]
+        stays = F.when(so_far["last"].eqNullSafe(place(d)), so_far["stays"]).otherwise(F.get(so_far["reach"], -d["under"]) < end)
+        one = F.array(F.struct(d["label"].alias("label"), (-d["under"]).alias("priority"), d["first"].alias("first"), (-d["less"]).alias("n")))
+        reach = F.transform(so_far["reach"], lambda x, i: F.when(i <= -d["under"], F.greatest(x, end)).otherwise(x))
+        return F.struct(F.when(stays, F.concat(so_far["kept"], one)).otherwise(so_far["kept"]).alias("kept"), reach.alias("reach"), place(d).alias("last"), stays.alias("stays"))
+
+    return F.aggregate(ordered, nothing, add, lambda x: x["kept"])
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -142,14 +167,13 @@ def scan(docs: DataFrame) -> DataFrame:
 
     def found(table: Column) -> Column:
         rules_here = F.flatten(F.transform(F.filter(table, lambda g: F.contains(F.col("line"), g["keyword"])), lambda g: g["rules"]))
+        rules_here = F.filter(rules_here, lambda r: F.regexp_like(F.col("line"), r["pattern"]))
         each = F.transform(rules_here, lambda r: F.transform(places(F.col("line"), r["pattern"]), lambda p: F.struct(
             r["label"].alias("label"), r["priority"].alias("priority"), p["first"].alias("first"), p["n"].alias("n"))))
         return F.coalesce(F.flatten(each), F.array().cast("array<struct<label:string,priority:int,first:int,n:int>>"))
 
-    better = lambda e, d: (e["first"] <= d["first"]) & (e["first"] + e["n"] >= d["first"] + d["n"]) & (
-        (e["priority"] > d["priority"]) | ((e["priority"] == d["priority"]) & (e["n"] > d["n"])))
     all_found = texts.select("doc_id", "n_words", found(fixed).alias("phrases"), found(listed(rules())).alias("all"))
-    return all_found.select("doc_id", "n_words", "phrases", F.filter("all", lambda d: ~F.exists("all", lambda e: better(e, d))).alias("notices"))
+    return all_found.select("doc_id", "n_words", "phrases", outermost(F.col("all")).alias("notices"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

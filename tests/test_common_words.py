@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from verso.operators import search as sr
+from verso.plans import lyrics
 
 
 def moved_rows(spark, df):
@@ -29,3 +30,8 @@ def test_matches_of_common_words_are_not_moved(spark, search):
         assert moved_rows(spark, page) < 30_000  # of 240,000 matches
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_kept_matches_hold_each_posting_once(spark, sf001):
+    kept = spark.read.parquet(lyrics.answer_and_keep(spark, sf001) + "/matches")
+    assert kept.count() == kept.select("song_id", "token").distinct().count() > 0

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from verso.operators import search as sr
-from verso.plans import lyrics
+from verso.plans import comments, lyrics
+from verso.session import work_path
+from verso.sources import store
 
 
 def moved_rows(spark, df):
@@ -35,3 +37,12 @@ def test_matches_of_common_words_are_not_moved(spark, search):
 def test_kept_matches_hold_each_posting_once(spark, sf001):
     kept = spark.read.parquet(lyrics.answer_and_keep(spark, sf001) + "/matches")
     assert kept.count() == kept.select("song_id", "token").distinct().count() > 0
+
+
+def test_hits_of_a_phrase_are_kept_once(spark, tmp_path):
+    write = lambda df, name: df.write.parquet(f"{tmp_path}/{name}.parquet")
+    write(spark.range(30).select(F.concat(F.lit("c"), "id").alias("id"), F.lit("the sun").alias("body"), F.lit(1).cast("long").alias("retrieved_on")), "comments")
+    write(spark.range(50).select(F.col("id").alias("query_id"), F.lit("The sun!").alias("query"), F.lit("or").alias("mode"), F.lit(1).alias("offset")), "search_requests")
+    found = comments.comment_phrase_search(spark, str(tmp_path))
+    assert found.groupBy("query_id").count().where("count = 20").count() == 50
+    assert store.read_current(spark, work_path(spark, "comments", str(tmp_path), "phrases"), "hits").count() == 30

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_common_words import moved_rows
 from verso.operators import blocks
 from verso.operators import search as sr
 
@@ -36,3 +37,21 @@ def test_hits_and_totals_of_any_blocks(index, asked, block, monkeypatch):
     totals = sr.asked_of(blocks.totals, index, asked, block=block)[0].groupBy("query_id").agg(F.sum("any"), F.sum("every"))
     want = plain.groupBy("query_id").agg(F.count("song_id"), F.count_if(F.col("n_matched") == F.col("n_terms")))
     assert sorted(totals.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("block", [40, 10_000])
+def test_every_hit_is_ranked(index, asked, block, monkeypatch):
+    monkeypatch.setattr(sr, "RANKED_POSTINGS", block)
+    want = sr.full_ranking(sr.hits(plain_scores(index, asked)))
+    assert sorted(sr.every_rank(index, asked).collect()) == sorted(want.collect())
+
+
+def test_ranking_does_not_move_hits(spark):
+    index = spark.range(3000).select(F.col("id").alias("song_id"), F.lit("the").alias("token"), F.rand(1).alias("tfidf"))
+    requests = spark.range(40).select(F.col("id").alias("query_id"), F.concat(F.lit("the w"), "id").alias("query"), F.lit("or").alias("mode"), F.lit(1).alias("offset"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ranking = sr.every_rank(index, sr.normalize_requests(requests))
+        assert ranking.count() == 120_000 and moved_rows(spark, ranking) < 30_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

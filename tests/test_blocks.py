@@ -55,3 +55,19 @@ def test_ranking_does_not_move_hits(spark):
         assert ranking.count() == 120_000 and moved_rows(spark, ranking) < 30_000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_legacy_names_with_nulls_and_control_characters(spark):
+    names = [(None, None), (None, "b"), ("", None), ("a", ""), ("a\0", "b"), ("a", "\0b"), ("a\1", "b"), ("a\1\1", "\1\2"), ("é", "東京")]  # made up for the test
+    df = spark.createDataFrame(names, "song_name string, artist_name string").withColumn("joined", sr.joined_names("song_name", "artist_name"))
+    back = df.orderBy("joined").select("joined", *sr.split_names("joined", "song_name", "artist_name")).collect()
+    in_order = df.orderBy(F.asc_nulls_first("song_name"), F.asc_nulls_first("artist_name")).select("song_name", "artist_name").collect()
+    assert [(r.song_name, r.artist_name) for r in back] == [tuple(r) for r in in_order] and len({r.joined for r in back}) == len(names)
+
+
+def test_legacy_search_merges_songs_and_puts_unknown_scores_first(spark):
+    rows = [("the", 1, "x", 1.0), ("the", 2, "x", None), ("and", 3, "y", None), ("the", 4, "z", 5.0), ("and", 4, "z", 1.0)]
+    index = spark.createDataFrame(rows, "token string, song_id long, song_name string, tfidf double").withColumn("artist_name", F.lit(None).cast("string"))
+    requests = spark.createDataFrame([(1, "the and", "or", 1), (2, "the and", "and", None)], "query_id long, query string, mode string, offset int")
+    got = [tuple(r) for r in sr.compat_search(index, requests).orderBy("query_id", "rank").collect()]
+    assert got == [(1, 1, "y", None, None, 5), (1, 2, "z", None, 6.0, 5), (1, 3, "x", None, 1.0, 5), (2, 1, "z", None, 6.0, 2), (2, 2, "x", None, 1.0, 2)]

@@ -71,3 +71,13 @@ def test_legacy_search_merges_songs_and_puts_unknown_scores_first(spark):
     requests = spark.createDataFrame([(1, "the and", "or", 1), (2, "the and", "and", None)], "query_id long, query string, mode string, offset int")
     got = [tuple(r) for r in sr.compat_search(index, requests).orderBy("query_id", "rank").collect()]
     assert got == [(1, 1, "y", None, None, 5), (1, 2, "z", None, 6.0, 5), (1, 3, "x", None, 1.0, 5), (2, 1, "z", None, 6.0, 2), (2, 2, "x", None, 1.0, 2)]
+
+
+@pytest.mark.parametrize("block", [40, 10_000])
+def test_deep_pages_of_any_blocks(index, asked, block, monkeypatch):
+    monkeypatch.setattr(sr, "DEEP_OFFSET", 5)
+    monkeypatch.setattr(sr, "RANKED_POSTINGS", block)
+    ranking = sr.full_ranking(sr.hits(plain_scores(index, asked)))
+    want = ranking.where("rank BETWEEN 31 AND 50").collect()
+    got = sr.answer(index, asked.withColumn("page_offset", F.lit(31))).select("query_id", "rank", "song_id", "score").collect()
+    assert sorted(got) == sorted(want) and want

@@ -81,3 +81,23 @@ def test_deep_pages_of_any_blocks(index, asked, block, monkeypatch):
     want = ranking.where("rank BETWEEN 31 AND 50").collect()
     got = sr.answer(index, asked.withColumn("page_offset", F.lit(31))).select("query_id", "rank", "song_id", "score").collect()
     assert sorted(got) == sorted(want) and want
+
+
+def asked_often(spark):
+    """An index of 3,000 songs with two common words, and 40 questions for both."""
+    index = spark.range(3000).select(F.col("id").alias("song_id"), F.explode(F.array(F.lit("the"), F.lit("and"))).alias("token"), F.rand(1).alias("tfidf"))
+    index = index.withColumn("song_name", F.concat(F.lit("s"), "song_id")).withColumn("artist_name", F.lit("a"))
+    return index, spark.range(40).select(F.col("id").alias("query_id"), F.concat(F.lit("the and w"), "id").alias("query"), F.lit("or").alias("mode"), F.lit(1).alias("offset"))
+
+
+@pytest.mark.parametrize("job, most", [
+    (lambda index, requests: sr.hit_counts(sr.normalize_requests(requests), index), 30_000),
+    (lambda index, requests: sr.question_hits(index, sr.normalize_requests(requests)), 30_000)])
+def test_many_tasks_do_not_each_copy_the_postings(spark, monkeypatch, job, most):
+    monkeypatch.setattr(blocks, "TASK_MATCHES", 20)
+    index, requests = asked_often(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert 0 < moved_rows(spark, job(index, requests)) < most
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -92,7 +92,8 @@ def asked_often(spark):
 
 @pytest.mark.parametrize("job, most", [
     (lambda index, requests: sr.hit_counts(sr.normalize_requests(requests), index), 30_000),
-    (lambda index, requests: sr.question_hits(index, sr.normalize_requests(requests)), 30_000)])
+    (lambda index, requests: sr.question_hits(index, sr.normalize_requests(requests)), 30_000),
+    (sr.search, 60_000)])
 def test_many_tasks_do_not_each_copy_the_postings(spark, monkeypatch, job, most):
     monkeypatch.setattr(blocks, "TASK_MATCHES", 20)
     index, requests = asked_often(spark)

@@ -93,7 +93,7 @@ def asked_often(spark):
 @pytest.mark.parametrize("job, most", [
     (lambda index, requests: sr.hit_counts(sr.normalize_requests(requests), index), 30_000),
     (lambda index, requests: sr.question_hits(index, sr.normalize_requests(requests)), 30_000),
-    (sr.search, 60_000)])
+    (sr.search, 60_000), (sr.compat_search, 120_000)])
 def test_many_tasks_do_not_each_copy_the_postings(spark, monkeypatch, job, most):
     monkeypatch.setattr(blocks, "TASK_MATCHES", 20)
     index, requests = asked_often(spark)
@@ -102,3 +102,10 @@ def test_many_tasks_do_not_each_copy_the_postings(spark, monkeypatch, job, most)
         assert 0 < moved_rows(spark, job(index, requests)) < most
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_legacy_search_of_far_pages(spark, monkeypatch):
+    monkeypatch.setattr(sr, "DEEP_OFFSET", 5)
+    index, requests = asked_often(spark)
+    got = sr.compat_search(index, requests.limit(2).withColumn("offset", F.when(F.col("query_id") == 0, 2991).otherwise(3001)))
+    assert sorted((r.query_id, r["rank"], r.total) for r in got.collect()) == [(0, i, 6000) for i in range(2991, 3001)]

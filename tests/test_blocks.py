@@ -1,5 +1,6 @@
 """Searches in blocks of documents: the same answers however postings and questions are dealt."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,21 @@ def test_legacy_search_of_far_pages(spark, monkeypatch):
     index, requests = asked_often(spark)
     got = sr.compat_search(index, requests.limit(2).withColumn("offset", F.when(F.col("query_id") == 0, 2991).otherwise(3001)))
     assert sorted((r.query_id, r["rank"], r.total) for r in got.collect()) == [(0, i, 6000) for i in range(2991, 3001)]
+
+
+def test_equal_questions_of_a_block_are_answered_once():
+    answered = []
+
+    def counting(block, terms, *how):
+        answered.append(terms)
+        return blocks.hits(block, terms, *how)
+
+    schema = pa.schema([("bucket", pa.int32()), ("t", pa.int64()), ("doc", pa.int64()), ("w", pa.float64()), ("n", pa.int32()),
+                        ("query_id", pa.int64()), ("terms", pa.string()), ("all_terms", pa.bool_()), ("most", pa.int64())])
+    postings = [{"bucket": b, "t": 1, "doc": 10 * b + d, "w": 0.5, "n": 1} for b in (0, 1) for d in (1, 2)]
+    asks = [{"bucket": b, "query_id": q, "terms": "1", "all_terms": False, "most": 0} for b in (0, 1) for q in (5, 6, 7)]
+    rows = pa.RecordBatch.from_pylist(sorted(postings + asks, key=lambda r: r["bucket"]), schema)
+    run = blocks._answers(counting, 6, False, 0, ["query_id", "doc", "score", "n_matched"])
+    found = pa.Table.from_batches(list(run(iter([rows])))).select(["query_id", "doc"]).to_pylist()
+    assert sorted((r["query_id"], r["doc"]) for r in found) == [(q, d) for q in (5, 6, 7) for d in (1, 2, 11, 12)]
+    assert answered == [[1], [1]]  # once in each block
